@@ -1,0 +1,21 @@
+"""Join helpers with an explicit, checked broadcast decision."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that a job broadcasts after counting it. Larger
+# sides fall back to a shuffle join that AQE may still convert at runtime.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``small`` for broadcast only when a count proves it has at most ``limit`` rows.
+
+    The count runs one cheap job over the (usually aggregated) side. Beyond
+    the limit the side is returned unchanged and the join shuffles.
+    """
+    if small.limit(limit + 1).count() <= limit:
+        return F.broadcast(small)
+    return small
