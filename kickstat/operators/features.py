@@ -185,16 +185,16 @@ class FeatureBuild:
         opp = self.features.select(
             "league", F.col("team").alias("_opp_team"), F.col("match_id").alias("_opp_match"),
             F.col("match_rank").alias("_opp_rank"),
-            *[F.col(c).alias(f"{c}_opp") for c in PPDA_TRAINING])
+            *[F.col(c).alias(f"{c}_opp") for c in PPDA_TRAINING]).alias("o")
         if mode == "previous":
-            out = fx.join(opp, (F.col("x.league") == opp.league)
+            out = fx.join(opp, (F.col("x.league") == F.col("o.league"))
                           & (F.col("x.opponent") == F.col("_opp_team"))
                           & (F.col("x.match_id") == F.col("_opp_match")), "left")
         else:
             own = self.features.select(
                 "league", "team", "match_id", F.col("match_rank").alias("_own_rank"))
             with_rank = fx.join(own, ["league", "team", "match_id"], "left").alias("x")
-            out = with_rank.join(opp, (F.col("x.league") == opp.league)
+            out = with_rank.join(opp, (F.col("x.league") == F.col("o.league"))
                                  & (F.col("x.opponent") == F.col("_opp_team"))
                                  & (F.col("x._own_rank") == F.col("_opp_rank")), "left")
         return out.select("x.league", "x.match_id", "x.match_date", "x.team", "x.opponent",

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so that kickoff times never shift, AQE so
 # that joins and partition counts are re-planned from runtime sizes.
@@ -54,3 +55,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_subdir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared folder for one run's output."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    With a checkpoint folder set on the session the rows are written there
+    (reliable: a lost executor does not recompute the upstream plan);
+    otherwise they are persisted in memory and on local disk.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
