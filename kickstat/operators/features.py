@@ -201,7 +201,15 @@ class FeatureBuild:
                           *[f"{c}_opp" for c in PPDA_TRAINING])
 
     def training(self, mode: str = "previous") -> DataFrame:
-        """The 25-column modelling table, plus ``league``."""
+        """The 25-column modelling table, plus ``league``.
+
+        In the default mode each fixture row looks up two feature rows, its
+        own team's and its opponent's, in one join on (league, match_id, team);
+        one aggregation by the fixture key then puts them side by side. The
+        per-team window is therefore computed once, not once per side.
+        """
+        if mode == "previous":
+            return _lookup_training(self)
         own = self.features.select(
             "league", "team", "match_id", "match_rank", "h_a", "goals",
             "xg_lag_1", "xg_lag_2", "xg_lag_3", "goals_lag_1", "goals_lag_2", "goals_lag_3",
@@ -215,6 +223,30 @@ class FeatureBuild:
             *PPDA_TRAINING, *[f"{c}_opp" for c in PPDA_TRAINING], "goals")
 
 
+OWN_COLUMNS = ["match_rank", "h_a", "goals", "xg_lag_1", "xg_lag_2", "xg_lag_3",
+               "goals_lag_1", "goals_lag_2", "goals_lag_3", *FORM.values(), *PPDA_TRAINING]
+
+
+def _lookup_training(build: FeatureBuild) -> DataFrame:
+    key = ["league", "match_id", "match_date", "team", "opponent"]
+    lookups = build.fixtures.select(*key, F.inline(F.array(
+        F.struct(F.col("team").alias("who"), F.lit(True).alias("is_own")),
+        F.struct(F.col("opponent").alias("who"), F.lit(False).alias("is_own")))))
+    feats = build.features.select(
+        "league", "match_id", F.col("team").alias("who"), *OWN_COLUMNS)
+    found = lookups.join(feats, ["league", "match_id", "who"], "left")
+    own = F.col("is_own")
+    aggs = [F.first(F.when(own, F.col(c)), ignorenulls=True).alias(c) for c in OWN_COLUMNS]
+    aggs += [F.first(F.when(~own, F.col(c)), ignorenulls=True).alias(f"{c}_opp") for c in PPDA_TRAINING]
+    rows = found.groupBy(*key).agg(*aggs)
+    return rows.select(
+        "league", "match_id", "match_date", "team", "opponent", "match_rank",
+        F.col("match_date").alias("short_date"), "h_a",
+        "xg_lag_1", "xg_lag_2", "xg_lag_3", "goals_lag_1", "goals_lag_2", "goals_lag_3",
+        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in FORM.values()],
+        *PPDA_TRAINING, *[f"{c}_opp" for c in PPDA_TRAINING], "goals")
+
+
 def league_teams_report(log: DataFrame, league: str) -> DataFrame:
     """Teams that ever played in ``league``: first and last season, history rows."""
     return (log.where(F.col("league") == league)
