@@ -216,10 +216,10 @@ def match_page_rows(pages: DataFrame) -> DataFrame:
 
 def roster_rows(parsed: DataFrame) -> DataFrame:
     """One typed row per roster entry of parsed, accepted match pages."""
-    sides = parsed.where(F.col("reason").isNull()).select(
+    sides = parsed.select(
         "match_id", "match_date", "home", "away",
         F.col("info.league").alias("league"), F.col("info.season").alias("season"),
-        F.explode("rosters").alias("side", "entries"))
+        F.explode(accepted("rosters")).alias("side", "entries"))
     entries = sides.select("*", F.explode("entries").alias("roster_id", "e")).drop("entries")
     cols = {
         "match_id": F.col("match_id"),
@@ -276,8 +276,8 @@ def league_page_rows(pages: DataFrame, marker: str) -> DataFrame:
 
 def league_history_rows(parsed: DataFrame) -> DataFrame:
     """One row per team history item of accepted league pages, newest fetch per key."""
-    teams = parsed.where(F.col("reason").isNull()).select(
-        "page_id", "fetched_at", "league", "year", F.explode(F.map_values("parsed")).alias("t"))
+    teams = parsed.select(
+        "page_id", "fetched_at", "league", "year", F.explode(accepted(F.map_values("parsed"))).alias("t"))
     items = teams.select("page_id", "fetched_at", "league", "year",
                          F.col("t.title").alias("team"), F.col("t.id").alias("team_id"),
                          F.explode("t.history").alias("h"))
@@ -301,15 +301,30 @@ def league_history_rows(parsed: DataFrame) -> DataFrame:
 
 def player_season_rows(parsed: DataFrame) -> DataFrame:
     """One row per player element of accepted league pages, newest fetch per key."""
-    rows = parsed.where(F.col("reason").isNull()).select(
-        "page_id", "fetched_at", "league", "year", F.inline("parsed"))
+    rows = parsed.select("page_id", "fetched_at", "league", "year", F.inline(accepted("parsed")))
     out = newest_per_key(rows, "league", "year", "id")
     return out.select("league", "year", *PLAYER_FIELDS)
 
 
+def accepted(c: Column | str) -> Column:
+    """The parsed value of an accepted page, NULL for a rejected one.
+
+    Rows are generated from this instead of filtering on the reason first: a
+    filter on the reason would be pushed below the projection and make Spark
+    decode and parse every page twice.
+    """
+    value = F.col(c) if isinstance(c, str) else c
+    return F.when(F.col("reason").isNull(), value)
+
+
 def rejects(parsed: DataFrame) -> DataFrame:
-    """(page_id, url, kind, reason) for every page that yields no rows."""
-    return parsed.where(F.col("reason").isNotNull()).select("page_id", "url", "kind", "reason")
+    """(page_id, url, kind, reason) for every page that yields no rows.
+
+    The one-row generator keeps the reason filter above the parse (a filter on
+    generated columns is not pushed below the generator).
+    """
+    one = F.array(F.struct("page_id", "url", "kind", "reason"))
+    return parsed.select(F.inline(one)).where(F.col("reason").isNotNull())
 
 
 # ---- sitemaps ---------------------------------------------------------------
