@@ -72,7 +72,8 @@ def label_distribution(spark: SparkSession, data_dir: str, league: str = DEFAULT
 
 
 def _long(spark: SparkSession, data_dir: str, league: str) -> DataFrame:
-    return profile.long_form(model_feature_matrix(spark, data_dir, league), NUMERIC)
+    """(feature, value) rows, computed once: every profile reads them several times."""
+    return materialize(profile.long_form(model_feature_matrix(spark, data_dir, league), NUMERIC))
 
 
 def feature_histograms(spark: SparkSession, data_dir: str, league: str = DEFAULT_LEAGUE) -> DataFrame:
