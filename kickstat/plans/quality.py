@@ -77,6 +77,11 @@ def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.standings(tables.team_match_log(spark, data_dir))
 
 
+def expected_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over- and under-performing teams: points against expected points per league season."""
+    return rp.expected_points(tables.team_match_log(spark, data_dir))
+
+
 def season_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten goal scorers per league and season from the stored player history."""
     return rp.top_scorers(tables.player_seasons(spark, data_dir))
