@@ -82,6 +82,11 @@ def expected_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.expected_points(tables.team_match_log(spark, data_dir))
 
 
+def rolling_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's points and expected-goal difference over its previous 5 and 10 matches."""
+    return rp.rolling_form(tables.team_match_log(spark, data_dir))
+
+
 def season_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten goal scorers per league and season from the stored player history."""
     return rp.top_scorers(tables.player_seasons(spark, data_dir))
