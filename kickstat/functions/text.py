@@ -27,6 +27,14 @@ def plain_number(c: Column | str) -> Column:
     return F.when(trimmed.rlike(PLAIN_DECIMAL), trimmed.cast("double"))
 
 
+def plain_text(c: Column | str) -> Column:
+    """The value as text, with numbers as plain decimals: 0.0005 instead of 5.0E-4."""
+    text = _col(c).cast("string")
+    decimal = F.regexp_replace(_col(c).cast("double").cast("decimal(38,20)").cast("string"),
+                               r"\.?0+$", "")
+    return F.when(text.rlike(r"^-?[0-9.]+E-?[0-9]+$"), decimal).otherwise(text)
+
+
 def is_plain_number(c: Column | str) -> Column:
     return F.coalesce(F.trim(_col(c)).rlike(PLAIN_DECIMAL), F.lit(False))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kickstat.operators import features as feat
 from kickstat.sources import tables
+from kickstat.sources.sinks import EXACT_CSV
 
 DEFAULT_LEAGUE = "EPL"
 
@@ -131,7 +132,7 @@ def write_training_csv(training: DataFrame, path: str) -> None:
     Missing values are written as empty fields.
     """
     (training.orderBy(F.col("match_id"), F.col("team"))
-     .write.mode("overwrite").option("header", True).option("nullValue", "")
+     .write.mode("overwrite").option("header", True).options(**EXACT_CSV)
      .csv(path))
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from kickstat.functions.text import plain_number, plain_text
 from kickstat.plans import ingest
 from kickstat.plans.refresh import read_training_store, refresh_training_store, write_training_store
 from kickstat.operators.features import FeatureBuild
@@ -121,3 +124,23 @@ def test_training_store_refresh_equals_rebuild(spark, workdir, root):
     rebuilt = refresh_training_store(spark, store, rosters, log, "EPL")
     got = sorted(tuple(r) for r in read_training_store(spark, store).collect())
     assert got == sorted(tuple(r) for r in rebuilt.collect())
+
+
+def test_small_measures_are_stored_as_plain_decimals(spark):
+    values = spark.createDataFrame([(0.0005,), (7.0,), (-1.5e-7,), (None,), (2.5e8,)], "x double")
+    text = [r[0] for r in values.select(plain_text("x")).collect()]
+    assert text == ["0.0005", "7.0", "-0.00000015", None, "250000000"]
+    back = values.select(plain_number(plain_text("x"))).collect()
+    assert [r[0] for r in back] == [0.0005, 7.0, -1.5e-7, None, 2.5e8]
+
+
+def test_csv_copy_keeps_padded_empty_and_missing_text_apart(spark, workdir):
+    names = ["  Ann  ", "", None]  # names made up for the test
+    rows = spark.createDataFrame([(str(i), name) for i, name in enumerate(names)],
+                                 "match_id string, player string")
+    rows = rows.select(*[F.col(f.name) if f.name in rows.columns
+                         else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in ingest.EXTRACT_SCHEMA.fields])
+    ingest.append_csv(rows, os.path.join(workdir, "copy"))
+    back = ingest.read_csv_copy(spark, os.path.join(workdir, "copy")).orderBy("match_id").collect()
+    assert [r.player for r in back] == names
