@@ -144,12 +144,26 @@ def _extend(table: pa.Table) -> pa.Table:
         own, at = own[rows], starts[rows].astype(np.int64)
         most_left = own.shape[1] - 1 - own[:, ::-1].argmax(axis=1)
         first_ids = np.where(own, first[rows], ids[rows, None]).min(axis=1)
-        found.append((ids[rows], np.full(len(rows), removed), at - most_left,
-                      at - own.argmax(axis=1) + MIN_WORDS, first_ids))
+        spans = _joined(ids[rows], at - most_left, at - own.argmax(axis=1) + MIN_WORDS, first_ids)
+        found.append((spans[0], np.full(len(spans[0]), removed), *spans[1:]))
     columns = [np.concatenate(c) for c in zip(*found, strict=True)]
     return pa.table(columns, names=["id", "removed", "start", "stop", "first_id"])
 
 
+def _joined(ids: np.ndarray, starts: np.ndarray, stops: np.ndarray,
+            first_ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join the spans of each text that touch; text of a short period has one at every word."""
+    if not len(ids):
+        return ids, starts, stops, first_ids
+    order = np.lexsort((starts, ids))
+    ids, starts, stops, first_ids = (x[order] for x in (ids, starts, stops, first_ids))
+    text = np.cumsum(np.r_[0, ids[1:] != ids[:-1]]) << 40
+    reached = np.maximum.accumulate(text + stops)
+    begins = np.flatnonzero(np.r_[True, text[1:] + starts[1:] > reached[:-1]])
+    return (ids[begins], starts[begins], np.maximum.reduceat(stops, begins),
+            np.minimum.reduceat(first_ids, begins))
+
+
 def cut_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """Drop the words of removed passages from the texts; all rows and other columns stay.
