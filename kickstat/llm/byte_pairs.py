@@ -17,6 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,8 @@ class BytePairs:
         lines = (line.split() for line in rank_lines.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self._by_rank = pa.array([self.tokens.get(rank, b"") for rank in range(max(self.tokens) + 1)],
+                                 pa.large_binary())
         self._none = len(self.ranks) + max(self.tokens)
         self._stable = lru_cache(1 << 17)(self._is_stable)
         self._pieces: dict[str, bytes] = {}
@@ -57,6 +60,17 @@ class BytePairs:
         """The bytes of the tokens, joined."""
         return b"".join(map(self.tokens.__getitem__, ids))
 
+    def decode_all(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of token ids; null counts as no tokens."""
+        joined = self._by_rank.take(ids.flatten())
+        if not len(joined):
+            return pa.array([b""] * len(ids), pa.binary())
+        ends = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_numpy()])
+        _, token_ends, data = joined.buffers()  # the tokens' bytes lie one behind the other
+        text_ends = np.frombuffer(token_ends, np.int64)[ends]
+        return pa.Array.from_buffers(pa.large_binary(), len(ids),
+                                     [None, pa.py_buffer(text_ends), data]).cast(pa.binary())
+
     def encode_piece(self, data: bytes) -> list[int]:
         """Encode halves and join them; a known token needs no work."""
         if data in self.ranks:
@@ -141,8 +155,7 @@ def encode(docs: DataFrame, ranks: Broadcast[bytes], text_column: str = "text")
 def decode(rows: DataFrame, ranks: Broadcast[bytes], ids_column: str) -> DataFrame:
     """Replace arrays of token ids by the bytes that they stand for; null counts as no tokens."""
     def texts(ids: pa.Array) -> pa.Array:
-        coder = _coder_of(ranks.value)
-        return pa.array([coder.decode(own or []) for own in ids.to_pylist()], pa.binary())
+        return _coder_of(ranks.value).decode_all(ids)
     return _map_column(rows, ids_column, "binary", texts)
 
 
