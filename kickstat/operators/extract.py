@@ -110,17 +110,6 @@ def is_good(pages_status: str = "status", html: str = "html") -> Column:
     return (F.col(pages_status) == 200) & F.col(html).isNotNull()
 
 
-def latest_fetch(pages: DataFrame, key: str = "url") -> DataFrame:
-    """Per ``key``, the good fetch with the largest fetched_at, then page_id.
-
-    The row_number filter lets Spark keep a per-task top-1 before the shuffle.
-    """
-    w = Window.partitionBy(key).orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
-    return (pages.where(is_good())
-            .withColumn("_pick", F.row_number().over(w))
-            .where(F.col("_pick") == 1).drop("_pick"))
-
-
 def newest_per_key(rows: DataFrame, *keys: str) -> DataFrame:
     """Keep one row per key: the one from the latest fetch, then the largest page id."""
     w = Window.partitionBy(*keys).orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
@@ -241,14 +230,20 @@ def roster_rows(parsed: DataFrame) -> DataFrame:
     return entries.select(*[cols[c].alias(c) for c in ROSTER_ROW_COLUMNS])
 
 
-def latest_match_pages(pages: DataFrame) -> DataFrame:
-    """The fetch used for each match URL: latest good fetch, ties to larger page id."""
-    return latest_fetch(good_match_pages(pages))
-
+def match_roster_extract(pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Player-match rows from the latest good fetch of every match page.
 
-def match_roster_extract(pages: DataFrame) -> DataFrame:
-    """Player-match rows from the latest good fetch of every match page."""
-    return roster_rows(match_page_rows(latest_match_pages(pages)))
+    ``wanted`` holds distinct match ids to narrow the result to. Pages are parsed
+    where they are read, so that only parsed values, not page text, are moved to
+    find the latest fetch of a URL. (An inner join keeps it so: a semi join
+    would be pushed below the parsing.)
+    """
+    parsed = match_page_rows(good_match_pages(pages)).select(
+        "url", "fetched_at", "page_id", "match_id", "match_date", "home", "away", "info", "rosters",
+        "reason")
+    if wanted is not None:
+        parsed = parsed.join(wanted.select("match_id"), "match_id")
+    return roster_rows(newest_per_key(parsed, "url"))
 
 
 # ---- league pages -----------------------------------------------------------

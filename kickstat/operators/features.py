@@ -26,7 +26,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstat.functions.joins import bounded_broadcast
 from kickstat.operators.rosters import TEAM_MEASURES, merged_players, side_totals
 
 PPDA = ["ppda_att", "ppda_def", "ppda_allowed_att", "ppda_allowed_def"]
@@ -83,9 +82,7 @@ class FeatureBuild:
     @cached_property
     def teams(self) -> DataFrame:
         """(league, team): teams that ever played in each league."""
-        teams = (self.league_log.where(F.col("team") != "")
-                 .select("league", "team").distinct())
-        return bounded_broadcast(teams)
+        return self.league_log.where(F.col("team") != "").select("league", "team").distinct()
 
     # ---- team-match rows ---------------------------------------------------
     @cached_property

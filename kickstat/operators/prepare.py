@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstat.functions.hashing import TWO_POW_32, md5_bucket
-from kickstat.functions.joins import bounded_broadcast
 from kickstat.operators.features import TRAINING_COLUMNS
 
 KEYS = ["match_id", "team", "opponent"]
@@ -97,7 +96,7 @@ def assign_folds(train_rows: DataFrame, k: int) -> DataFrame:
     offsets = counts.select(LABEL, "_range",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(LABEL, "_range").orderBy("bucket", *KEYS)
-    numbered = (rows.join(bounded_broadcast(offsets), [LABEL, "_range"])
+    numbered = (rows.join(offsets, [LABEL, "_range"])
                 .withColumn("_number", F.col("_offset") + F.row_number().over(within)))
     return numbered.select(*KEYS, LABEL, ((F.col("_number") - 1) % k).cast("int").alias("fold"))
 

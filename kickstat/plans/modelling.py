@@ -16,7 +16,7 @@ from kickstat.operators import knn
 from kickstat.operators import prepare as prep
 from kickstat.operators import profile
 from kickstat.plans.features import DEFAULT_LEAGUE, training_table
-from kickstat.session import materialize
+from kickstat.session import fresh_subdir, materialize
 from kickstat.sources import tables
 
 KNN_K = 26
@@ -222,22 +222,35 @@ def long_predictions(both: DataFrame) -> DataFrame:
         F.struct(F.lit("knn").alias("model"), F.col("knn_goal_pred").alias("predicted")))))
 
 
-def model_comparison(spark: SparkSession, data_dir: str, league: str = DEFAULT_LEAGUE) -> DataFrame:
-    """Train and test mean squared error of the forest and the k-NN classifier."""
+def publish_predictions(scaled: DataFrame, both: DataFrame, path: str | None) -> DataFrame:
+    """Write the test rows with features and predictions as Parquet; returns the written table.
+
+    The folder must be new; without one a new folder below the shared folder is taken.
+    """
+    spark = scaled.sparkSession
+    path = path or fresh_subdir(spark, "test-predictions")
+    test = scaled.where(F.col("split") == "test")
+    (test.join(both.select(*prep.KEYS, "goal_pred", "knn_goal_pred"), prep.KEYS, "left")
+     .select(*prep.KEYS, *prep.FEATURES, "goal_pred", prep.LABEL, "knn_goal_pred").write.parquet(path))
+    return spark.read.parquet(path)
+
+
+def model_comparison(spark: SparkSession, data_dir: str, league: str = DEFAULT_LEAGUE,
+                     publish_to: str | None = None) -> DataFrame:
+    """Train and test mean squared error of both classifiers; publishes the test predictions."""
     scaled = scaled_rows(spark, data_dir, league)
-    err = long_predictions(predictions(scaled))
-    return err.groupBy("model", "split").agg(
+    both = materialize(predictions(scaled))
+    publish_predictions(scaled, both, publish_to)
+    return long_predictions(both).groupBy("model", "split").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.pow(F.col(prep.LABEL) - F.col("predicted"), 2)).alias("mse"))
 
 
-def prediction_table(spark: SparkSession, data_dir: str, league: str = DEFAULT_LEAGUE) -> DataFrame:
-    """Test rows with scaled features, both models' predictions and the actual goals."""
+def prediction_table(spark: SparkSession, data_dir: str, league: str = DEFAULT_LEAGUE,
+                     publish_to: str | None = None) -> DataFrame:
+    """The published test rows: scaled features, both models' predictions and the actual goals."""
     scaled = scaled_rows(spark, data_dir, league)
-    both = predictions(scaled)
-    test = scaled.where(F.col("split") == "test")
-    return (test.join(both.select(*prep.KEYS, "goal_pred", "knn_goal_pred"), prep.KEYS, "left")
-            .select(*prep.KEYS, *prep.FEATURES, "goal_pred", prep.LABEL, "knn_goal_pred"))
+    return publish_predictions(scaled, predictions(scaled), publish_to)
 
 
 def prediction_confusion(spark: SparkSession, data_dir: str, league: str = DEFAULT_LEAGUE) -> DataFrame:
@@ -246,8 +259,3 @@ def prediction_confusion(spark: SparkSession, data_dir: str, league: str = DEFAU
     err = long_predictions(predictions(scaled))
     return err.groupBy("model", "split", prep.LABEL, "predicted").agg(
         F.count(F.lit(1)).alias("rows"))
-
-
-def write_prediction_table(table: DataFrame, path: str) -> None:
-    """Publish the test predictions as Parquet."""
-    table.write.mode("overwrite").parquet(path)

@@ -8,6 +8,7 @@ from kickstat.operators import extract as ex
 from kickstat.operators import quality as q
 from kickstat.operators import reports as rp
 from kickstat.operators.rosters import clean_rosters
+from kickstat.session import fresh_subdir
 from kickstat.sources import tables
 
 
@@ -16,9 +17,15 @@ def roster_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_rosters(tables.match_rosters(spark, data_dir))
 
 
-def roster_measure_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored numeric cells that do not read as plain decimals, with their reason."""
-    return q.measure_problems(tables.match_rosters(spark, data_dir))
+def roster_measure_validation(spark: SparkSession, data_dir: str,
+                              quarantine: str | None = None) -> DataFrame:
+    """Stored numeric cells that do not read as plain decimals, with their reason.
+
+    They are written as a quarantine table to a new folder, by default below the shared folder.
+    """
+    quarantine = quarantine or fresh_subdir(spark, "match-quarantine")
+    q.measure_problems(tables.match_rosters(spark, data_dir)).write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def roster_duplicate_loads(spark: SparkSession, data_dir: str) -> DataFrame:

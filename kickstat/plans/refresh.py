@@ -1,16 +1,17 @@
 """Keep a stored modelling table equal to a full rebuild after each load.
 
-The stored table is partitioned by team. After a load, the rebuilt table is
+The stored table has one partition per team. After a load, the rebuilt table is
 compared with the stored one by (match_id, team, opponent); only the
 partitions of teams with an added, removed or changed row are overwritten
 (dynamic partition overwrite), so rows of untouched teams are not rewritten.
 Because every new match renumbers its team's history, all rows of such a
-team change; other teams change only where an opponent's pressing did.
+team change; other teams change only where an opponent's pressing did. A team
+that has vanished is overwritten with one row marked as not present.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstat.operators.features import TRAINING_COLUMNS, FeatureBuild
@@ -20,13 +21,22 @@ from kickstat.session import materialize
 KEY = ["match_id", "team", "opponent"]
 
 
+def _partition() -> Column:
+    """Partition of a team; a missing name, an empty one and any other differ."""
+    return F.coalesce(F.concat(F.lit("team "), "team"), F.lit("none")).alias("team_part")
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    return rows.select(*TRAINING_COLUMNS, F.lit(True).alias("present"), _partition())
+
+
 def write_training_store(training: DataFrame, path: str) -> None:
     """Write a modelling table as the stored, team-partitioned table (replacing it)."""
-    training.select(*TRAINING_COLUMNS).write.mode("overwrite").partitionBy("team").parquet(path)
+    _stored(training).write.mode("overwrite").partitionBy("team_part").parquet(path)
 
 
 def read_training_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*TRAINING_COLUMNS)
+    return spark.read.parquet(path).where("present").select(*TRAINING_COLUMNS)
 
 
 def changed_teams(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -48,16 +58,16 @@ def refresh_training_store(spark: SparkSession, path: str, rosters: DataFrame, l
                            league: str = DEFAULT_LEAGUE) -> DataFrame:
     """Bring the stored table at ``path`` up to date with the updated stored inputs.
 
-    Returns the rebuilt table, which the store now equals row for row (a team
-    whose rows all vanished keeps its old partition; the library never deletes
-    folders it did not create in the same run).
+    Returns the rebuilt table, which the store now equals row for row.
     """
-    new = FeatureBuild(rosters, log, [league]).training().select(*TRAINING_COLUMNS)
-    old = read_training_store(spark, path)
-    teams = changed_teams(old, new).select(F.col("team").alias("_changed"))
+    new = materialize(FeatureBuild(rosters, log, [league]).training().select(*TRAINING_COLUMNS))
+    teams = changed_teams(read_training_store(spark, path), new).select(_partition())
+    rows = _stored(new)
+    gone = teams.join(rows.select("team_part").distinct(), "team_part", "left_anti").select(
+        *[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in TRAINING_COLUMNS],
+        F.lit(False).alias("present"), "team_part")
+    changed = rows.join(teams, "team_part", "left_semi").select(rows.columns).unionByName(gone)
     # Checkpointed before writing: the rows depend on the table being overwritten.
-    to_write = materialize(new.join(teams,
-                                    F.col("team").eqNullSafe(F.col("_changed")), "left_semi"))
-    (to_write.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("team").parquet(path))
+    (materialize(changed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("team_part").parquet(path))
     return new

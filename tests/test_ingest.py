@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from kickstat.functions.text import plain_number, plain_text
 from kickstat.plans import ingest
 from kickstat.plans.refresh import read_training_store, refresh_training_store, write_training_store
-from kickstat.operators.features import FeatureBuild
-from kickstat.sources import sinks
+from kickstat.operators.features import TRAINING_COLUMNS, FeatureBuild
+from kickstat.sources import sinks, tables
 from kickstat.streaming import crawl
 from tests.pages import WEB_PAGES_DDL, fetch, match_page
 
@@ -115,7 +115,6 @@ def test_fetch_counts_stream_counts_late_fetches(spark, workdir):
 
 
 def test_training_store_refresh_equals_rebuild(spark, workdir, root):
-    from kickstat.sources import tables
     d = os.path.join(root, "sf0.001")
     rosters, log = tables.match_rosters(spark, d), tables.team_match_log(spark, d)
     store = os.path.join(workdir, "training")
@@ -126,6 +125,29 @@ def test_training_store_refresh_equals_rebuild(spark, workdir, root):
     assert got == sorted(tuple(r) for r in rebuilt.collect())
 
 
+def test_training_store_drops_vanished_teams_and_keeps_empty_names(spark, workdir, root):
+    d = os.path.join(root, "sf0.001")
+    rosters, log = tables.match_rosters(spark, d), tables.team_match_log(spark, d)
+    rebuilt = FeatureBuild(rosters, log, ["EPL"]).training()
+    store = os.path.join(workdir, "training")
+    extra = rebuilt.limit(3).withColumn("team", F.lit("Gone Rovers"))  # a team made up for the test
+    unnamed = rebuilt.limit(2).withColumn("team", F.lit("")).unionByName(
+        rebuilt.limit(2).withColumn("team", F.lit(None).cast("string")))
+    write_training_store(rebuilt.unionByName(extra).unionByName(unnamed), store)
+    names = [r.team for r in read_training_store(spark, store).collect()]
+    assert (names.count("Gone Rovers"), names.count(""), names.count(None)) == (3, 2, 2)
+    refresh_training_store(spark, store, rosters, log, "EPL")
+    got = [str(r) for r in read_training_store(spark, store).collect()]
+    assert sorted(got) == sorted(str(r) for r in rebuilt.select(*TRAINING_COLUMNS).collect())
+
+
+def test_page_text_is_never_moved_between_tasks(spark, root, capsys):
+    ingest.incremental_match_load(spark, os.path.join(root, "sf0.001")).explain("formatted")
+    moved = [node for node in capsys.readouterr().out.split("\n\n") if ") Exchange" in node]
+    assert any("rosters#" in node for node in moved)
+    assert not any("html#" in node for node in moved)
+
+
 def test_small_measures_are_stored_as_plain_decimals(spark):
     values = spark.createDataFrame([(0.0005,), (7.0,), (-1.5e-7,), (None,), (2.5e8,)], "x double")
     text = [r[0] for r in values.select(plain_text("x")).collect()]
