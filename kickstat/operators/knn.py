@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_ROWS = 4096
-QUERY_CHUNK = 256
+# Bytes of the largest temporary array: differences of a few queries to a whole block.
+CHUNK_BYTES = 64 << 20
 DECIMALS = 9
 _EXCLUDED = np.iinfo(np.int64).max
 
@@ -49,10 +50,11 @@ def _kernel(key_cols: list[str], k: int, powers: list[int], use_folds: bool):
         q_fold = q["fold"].to_numpy() if use_folds else None
         t_fold = t["fold"].to_numpy() if use_folds else None
         labels = t["label"].to_numpy()
+        chunk = max(1, CHUNK_BYTES // max(1, xt.nbytes))
         frames = []
         for p in powers:
-            for start in range(0, len(q), QUERY_CHUNK):
-                stop = min(start + QUERY_CHUNK, len(q))
+            for start in range(0, len(q), chunk):
+                stop = min(start + chunk, len(q))
                 diff = xq[start:stop, None, :] - xt[None, :, :]
                 if p == 2:
                     dist = np.sqrt(np.sum(diff * diff, axis=2))

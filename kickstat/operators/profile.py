@@ -4,9 +4,9 @@ All profiles start from the long form ``(feature, value)`` and reduce it to
 ``(feature, value, count)`` with a partial aggregation, so repeated values
 (rates, goal counts, venue) never travel more than once per task. Exact
 order statistics are found without sorting a whole feature in one task:
-approximate quantiles cut each feature into ranges of about n/1000 rows,
-exact counts place the wanted ranks in a range, and only those ranges are
-sorted. Per-feature tables have one row per feature column, a size fixed by
+approximate quantiles just below and above each wanted one cut a feature into
+ranges, exact counts place the wanted ranks in a range, and only those ranges,
+about n/500 rows each, are sorted. Per-feature tables have one row per feature column, a size fixed by
 the caller's column list, so they are broadcast without counting them.
 """
 
@@ -22,7 +22,8 @@ MAX_BINS = 50
 GRID_POINTS = 100
 APPROX_PROBS = [0.05, 0.25, 0.5, 0.75, 0.95]
 APPROX_ACCURACY = 10_000
-RANGES = 1000
+# Share of the rows on either side of a wanted quantile that are sorted with it.
+MARGIN = 0.001
 
 
 def long_form(matrix: DataFrame, columns: list[str]) -> DataFrame:
@@ -46,9 +47,9 @@ def exact_quantiles(long: DataFrame, probs: list[float]) -> DataFrame:
     """(feature, p, q): linear interpolation between order statistics, as numpy does."""
     vc = value_counts(long)
     stats = feature_stats(long).select("feature", "n")
+    around = sorted({min(max(p + side, 0.0), 1.0) for p in probs for side in (-MARGIN, MARGIN)})
     cuts = (long.groupBy("feature")
-            .agg(F.percentile_approx("value", [i / RANGES for i in range(1, RANGES)],
-                                     APPROX_ACCURACY).alias("cuts")))
+            .agg(F.percentile_approx("value", around, APPROX_ACCURACY).alias("cuts")))
     # One row per feature column: the size is fixed by the caller's column list.
     cuts = F.broadcast(cuts.select("feature", F.array_distinct("cuts").alias("cuts")))
     ranged = vc.join(cuts, "feature").withColumn(
