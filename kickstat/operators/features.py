@@ -20,13 +20,14 @@ large the data grows: more data means more teams, not longer partitions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstat.operators.rosters import TEAM_MEASURES, merged_players, side_totals
+from kickstat.session import materialize
 
 PPDA = ["ppda_att", "ppda_def", "ppda_allowed_att", "ppda_allowed_def"]
 # Column order of the pressing features in the modelling table.
@@ -203,8 +204,14 @@ class FeatureBuild:
         In the default mode each fixture row looks up two feature rows, its
         own team's and its opponent's, in one join on (league, match_id, team);
         one aggregation by the fixture key then puts them side by side. The
-        per-team window is therefore computed once, not once per side.
+        per-team window is therefore computed once, not once per side. The
+        summed sides, a few rows per match, are stored first, as both the
+        fixtures and the features start from them.
         """
+        return replace(self)._training(mode)
+
+    def _training(self, mode: str) -> DataFrame:
+        self.sides = materialize(self.sides)
         if mode == "previous":
             return _lookup_training(self)
         own = self.features.select(
@@ -233,8 +240,12 @@ def _lookup_training(build: FeatureBuild) -> DataFrame:
         "league", "match_id", F.col("team").alias("who"), *OWN_COLUMNS)
     found = lookups.join(feats, ["league", "match_id", "who"], "left")
     own = F.col("is_own")
-    aggs = [F.first(F.when(own, F.col(c)), ignorenulls=True).alias(c) for c in OWN_COLUMNS]
-    aggs += [F.first(F.when(~own, F.col(c)), ignorenulls=True).alias(f"{c}_opp") for c in PPDA_TRAINING]
+    # A team with two rows in one match gives the values of its newest row, never a mixture.
+    def newest(c: str, side: Column) -> Column:
+        return F.min_by(F.col(c), F.when(side, F.col("match_rank")))
+
+    aggs = [newest(c, own).alias(c) for c in OWN_COLUMNS]
+    aggs += [newest(c, ~own).alias(f"{c}_opp") for c in PPDA_TRAINING]
     rows = found.groupBy(*key).agg(*aggs)
     return rows.select(
         "league", "match_id", "match_date", "team", "opponent", "match_rank",

@@ -49,14 +49,17 @@ def train_test_assignment(spark: SparkSession, data_dir: str, league: str = DEFA
 
 def scaled_rows(spark: SparkSession, data_dir: str, league: str = DEFAULT_LEAGUE,
                 refit: bool = False) -> DataFrame:
-    """Scaled rows with ``bucket``, computed once: every model reads them several times."""
-    return materialize(prep.scale(split_rows(spark, data_dir, league), refit))
+    """Scaled rows with ``bucket``.
+
+    The split rows are computed once: the statistics and every model read them.
+    """
+    return prep.scale(materialize(split_rows(spark, data_dir, league)), refit)
 
 
 def scaled_features(spark: SparkSession, data_dir: str, league: str = DEFAULT_LEAGUE,
                     refit: bool = False) -> DataFrame:
     """Features standardised with train means and population deviations."""
-    return prep.scale(split_rows(spark, data_dir, league), refit).drop("bucket")
+    return scaled_rows(spark, data_dir, league, refit).drop("bucket")
 
 
 def cv_fold_assignment(spark: SparkSession, data_dir: str, league: str = DEFAULT_LEAGUE,
