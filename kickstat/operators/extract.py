@@ -27,28 +27,17 @@ LEAGUE_PATH = r"^/league/([^/]+)/([^/]+)$"
 MATCH_PATH = r"^/match/([0-9]+)$"
 
 # ---- payload schemas ------------------------------------------------------
-_PRESS = T.StructType([T.StructField("att", T.DoubleType()), T.StructField("def", T.DoubleType())])
-HISTORY_ITEM = T.StructType([
-    T.StructField("h_a", T.StringType()),
-    T.StructField("xG", T.DoubleType()),
-    T.StructField("xGA", T.DoubleType()),
-    T.StructField("npxG", T.DoubleType()),
-    T.StructField("npxGA", T.DoubleType()),
-    T.StructField("ppda", _PRESS),
-    T.StructField("ppda_allowed", _PRESS),
-    T.StructField("deep", T.LongType()),
-    T.StructField("deep_allowed", T.LongType()),
-    T.StructField("scored", T.LongType()),
-    T.StructField("missed", T.LongType()),
-    T.StructField("xpts", T.DoubleType()),
-    T.StructField("result", T.StringType()),
-    T.StructField("date", T.StringType()),
-    T.StructField("wins", T.IntegerType()),
-    T.StructField("draws", T.IntegerType()),
-    T.StructField("loses", T.IntegerType()),
-    T.StructField("pts", T.IntegerType()),
-    T.StructField("npxGD", T.DoubleType()),
-])
+# Pages may quote numbers, so every value is read as text and cast afterwards.
+_PRESS = T.StructType([T.StructField("att", T.StringType()), T.StructField("def", T.StringType())])
+_HISTORY_TYPES = {
+    "date": "timestamp_ntz", "h_a": "string", "xG": "double", "xGA": "double", "npxG": "double",
+    "npxGA": "double", "deep": "bigint", "deep_allowed": "bigint", "scored": "bigint",
+    "missed": "bigint", "xpts": "double", "result": "string", "wins": "int", "draws": "int",
+    "loses": "int", "pts": "int", "npxGD": "double",
+}
+HISTORY_ITEM = T.StructType(
+    [T.StructField(f, T.StringType()) for f in _HISTORY_TYPES]
+    + [T.StructField("ppda", _PRESS), T.StructField("ppda_allowed", _PRESS)])
 TEAMS_SCHEMA = T.MapType(T.StringType(), T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("title", T.StringType()),
@@ -230,22 +219,33 @@ def roster_rows(parsed: DataFrame) -> DataFrame:
     return entries.select(*[cols[c].alias(c) for c in ROSTER_ROW_COLUMNS])
 
 
-def match_roster_extract(pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """Player-match rows from the latest good fetch of every match page.
-
-    ``wanted`` holds distinct match ids to narrow the result to. Pages are parsed
-    where they are read, so that only parsed values, not page text, are moved to
-    find the latest fetch of a URL. (An inner join keeps it so: a semi join
-    would be pushed below the parsing.)
-    """
-    parsed = match_page_rows(good_match_pages(pages)).select(
+def parsed_match_pages(pages: DataFrame) -> DataFrame:
+    """Good match pages with their parsed values in place of the page text."""
+    return match_page_rows(good_match_pages(pages)).select(
         "url", "fetched_at", "page_id", "match_id", "match_date", "home", "away", "info", "rosters",
         "reason")
+
+
+def latest_roster_rows(parsed: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Player-match rows from the latest fetch of each parsed match page.
+
+    ``wanted`` holds distinct match ids to narrow the result to. (An inner join
+    narrows it, as a semi join would be pushed below the parsing and move page text.)
+    """
     if wanted is not None:
         parsed = parsed.join(wanted.select("match_id"), "match_id")
     return roster_rows(newest_per_key(parsed, "url"))
 
 
+def match_roster_extract(pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Player-match rows from the latest good fetch of every match page.
+
+    Pages are parsed where they are read, so that only parsed values, not page
+    text, are moved to find the latest fetch of a URL.
+    """
+    return latest_roster_rows(parsed_match_pages(pages), wanted)
+
+
 # ---- league pages -----------------------------------------------------------
 def league_page_rows(pages: DataFrame, marker: str) -> DataFrame:
     """League-page fetches with the parsed ``marker`` payload and a reject reason."""
@@ -276,21 +276,12 @@ def league_history_rows(parsed: DataFrame) -> DataFrame:
     items = teams.select("page_id", "fetched_at", "league", "year",
                          F.col("t.title").alias("team"), F.col("t.id").alias("team_id"),
                          F.explode("t.history").alias("h"))
-    def h(c: str) -> Column:
-        return F.col(f"h.{c}")
-
-    rows = items.select(
-        "page_id", "fetched_at", "league", "year", "team", "team_id",
-        h("date").try_cast("timestamp_ntz").alias("date"),
-        h("h_a").alias("h_a"), h("xG").alias("xg"), h("xGA").alias("xga"),
-        h("npxG").alias("npxg"), h("npxGA").alias("npxga"), h("deep").alias("deep"),
-        h("deep_allowed").alias("deep_allowed"), h("scored").alias("scored"),
-        h("missed").alias("missed"), h("xpts").alias("xpts"), h("result").alias("result"),
-        h("wins").alias("wins"), h("draws").alias("draws"), h("loses").alias("losses"),
-        h("pts").alias("pts"), h("npxGD").alias("npxgd"),
-        h("ppda.att").alias("ppda_att"), h("ppda.def").alias("ppda_def"),
-        h("ppda_allowed.att").alias("ppda_allowed_att"),
-        h("ppda_allowed.def").alias("ppda_allowed_def"))
+    renamed = {"loses": "losses"}
+    values = [F.col(f"h.{field}").try_cast(kind).alias(renamed.get(field, field.lower()))
+              for field, kind in _HISTORY_TYPES.items()]
+    pressing = [F.col(f"h.{field}.{part}").try_cast("double").alias(f"{field}_{part}")
+                for field in ("ppda", "ppda_allowed") for part in ("att", "def")]
+    rows = items.select("page_id", "fetched_at", "league", "year", "team", "team_id", *values, *pressing)
     return newest_per_key(rows, "league", "team", "date").select(*LEAGUE_HISTORY_COLUMNS)
 
 

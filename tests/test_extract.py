@@ -54,7 +54,8 @@ def test_match_pages_round_trip(spark):
 
 def test_league_pages_keep_each_teams_pressing(spark):
     def hist(att, day):
-        return {"h_a": "h", "xG": 1.5, "ppda": {"att": att, "def": 9}, "ppda_allowed": None,
+        return {"h_a": "h", "xG": 1.5, "npxG": "0.0005", "scored": "2",  # numbers may be quoted
+                "ppda": {"att": att, "def": "9"}, "ppda_allowed": None,
                 "date": f"{day} 15:00:00", "wins": 1, "draws": 0, "loses": 0, "pts": 3}
 
     teams = {"1": {"id": "1", "title": "Ünion", "history": [hist(100, "2021-08-01")]},
@@ -69,7 +70,8 @@ def test_league_pages_keep_each_teams_pressing(spark):
     rows = {(r.team, str(r.date)): r for r in
             ex.league_history_rows(ex.league_page_rows(pages, "teamsData")).collect()}
     assert rows[("Ünion", "2021-08-01 15:00:00")].ppda_att == 150.0
-    assert rows[("Other", "2021-08-01 15:00:00")].ppda_att == 200.0
+    other = rows[("Other", "2021-08-01 15:00:00")]
+    assert (other.ppda_att, other.ppda_def, other.xg, other.npxg, other.scored) == (200.0, 9.0, 1.5, 0.0005, 2)
     assert rows[("Other", "2021-08-08 15:00:00")].ppda_allowed_att is None
     assert rows[("Other", "2021-08-08 15:00:00")].league == "EPL"
     assert rows[("Other", "2021-08-08 15:00:00")].year == "2021"

@@ -7,12 +7,12 @@ import os
 from pyspark.sql import functions as F
 
 from kickstat.functions.text import plain_number, plain_text
-from kickstat.plans import ingest
+from kickstat.plans import extraction, features, ingest
 from kickstat.plans.refresh import read_training_store, refresh_training_store, write_training_store
 from kickstat.operators.features import TRAINING_COLUMNS, FeatureBuild
 from kickstat.sources import sinks, tables
 from kickstat.streaming import crawl
-from tests.pages import WEB_PAGES_DDL, fetch, match_page
+from tests.pages import WEB_PAGES_DDL, fetch, league_page, match_page
 
 SITEMAP = "<urlset>" + "".join(f"<url><loc>https://x/match/{i}</loc></url>" for i in (500, 501, 502)) + "</urlset>"
 
@@ -166,3 +166,42 @@ def test_csv_copy_keeps_padded_empty_and_missing_text_apart(spark, workdir):
     ingest.append_csv(rows, os.path.join(workdir, "copy"))
     back = ingest.read_csv_copy(spark, os.path.join(workdir, "copy")).orderBy("match_id").collect()
     assert [r.player for r in back] == names
+
+
+def write_tables(spark, folder):
+    """A crawl with one league page, and a store that holds match 500 twice."""
+    history = [{"h_a": "h", "xG": 1.5, "date": "2021-08-01 15:00:00", "pts": 3}]
+    league = league_page({"1": {"id": "1", "title": "Home", "history": history}},
+                         [{"id": "5", "player_name": "Jo"}, {"id": "6", "player_name": "Al"}])
+    pages = crawl_pages(spark).union(
+        spark.createDataFrame([fetch(8, "/league/EPL/2021", league)], WEB_PAGES_DDL))
+    pages.write.parquet(tables.table_path(folder, "web_pages"))
+    stored = stored_with_500(spark)
+    stored.union(stored).write.parquet(tables.table_path(folder, "match_rosters"))
+
+
+def test_sitemap_coverage_counts_each_kind_of_match(spark, workdir):
+    write_tables(spark, workdir)
+    assert extraction.sitemap_coverage(spark, workdir).first().asDict() == {
+        "listed": 3, "stored": 1, "both": 1, "missing": 2, "loadable": 1, "unlisted": 0,
+        "duplicated_matches": 1}
+
+
+def test_weekly_refresh_reports_the_rows_of_each_table(spark, workdir):
+    write_tables(spark, workdir)
+    store = os.path.join(workdir, "store")
+    written = {r.table: r.rows_written for r in ingest.weekly_refresh(spark, workdir, store).collect()}
+    assert written == {"league_history": 1, "player_history": 2, "match_appends": 2}
+    appended = spark.read.parquet(os.path.join(store, "match_appends"))
+    assert {r.match_id for r in appended.collect()} == {"501"}
+
+
+def test_all_leagues_hold_the_rows_of_each_league(spark, root):
+    folder = os.path.join(root, "sf0.001")
+    every = features.training_table_all_leagues(spark, folder).persist()
+    leagues = [r.league for r in every.select("league").distinct().collect()]
+    assert len(leagues) > 1
+    for league in leagues[:2]:
+        alone = features.training_table(spark, folder, league)
+        rows = every.where(F.col("league") == league).select(*alone.columns)
+        assert rows.exceptAll(alone).isEmpty() and alone.exceptAll(rows).isEmpty()
