@@ -30,10 +30,13 @@ LEAST_RANGES = 128
 #: Texts of one group of the matrix, and shingles of a family that one task compares at once.
 GROUP_TEXTS = 16
 BLOCK_SHINGLES = 500_000
+#: Numbers in one table of texts and shingles that is multiplied at once, to bound memory.
+TABLE_CELLS = 1 << 22
 
 _PACKED = ("range int, batch long, texts binary, counts binary, shingles binary, repeats binary, "
            "header binary")
 _SETS = "id long, n_shingles long, fingerprint long, shingles array<long>, rare array<long>"
+_FOUND = "a long, b long, text long, others long"
 _HEADER = np.dtype([("id", "i8"), ("n", "i8"), ("fingerprint", "i8")])
 
 
@@ -42,11 +45,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     min_similarity: int = MIN_SIMILARITY) -> DataFrame:
     """Texts linked by 100 * |intersection| >= min_similarity * |union| of their shingle sets.
 
-    Returns (id, n_shingles, component_id) for each row: component_id is the smallest id reachable
-    by links, the row's own id included. Words are case-folded for A-Z only. A text with fewer
+    Returns (id, n_shingles, n_links, component_id) for each row: n_links is the number of other rows
+    linked directly, component_id the smallest id reachable by links, the row's own id included. Words are case-folded for A-Z only. A text with fewer
     words than a shingle is one shingle; a null, empty or blank text has none and links to nothing.
-    Rows without an id are left out; rows with the same id count as one document for links. Other
-    columns are ignored. An empty table gives an empty result.
+    Rows without an id are left out; rows with the same id count as one document for component_id,
+    and each for itself in n_links. Other columns are ignored. An empty table gives an empty result.
 
     Shingles are compared by hashes of 39 bits and more, so a chance match is far rarer than one in
     a million pairs of texts of common length. Work inside a family of near copies that all differ
@@ -56,19 +59,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                          F.col(text_column).cast("string").alias("text")).where("id IS NOT NULL")
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = math.ceil(math.log2(max(LEAST_RANGES, size / RANGE_BYTES)))
-    sets = _shared_shingles(source, shingle_words, min_similarity, bits).checkpoint()
+    sets = _shared_shingles(source, shingle_words, min_similarity, bits).withColumn(
+        "text", F.monotonically_increasing_id()).checkpoint()
 
     copies = sets.where("n_shingles > 0").groupBy("n_shingles", "fingerprint").agg(
-        F.min("id").alias("first_id"))
-    distinct = sets.where("shingles IS NOT NULL").join(
-        copies, ["n_shingles", "fingerprint"]).where("id = first_id").select(
-        "id", "n_shingles", "shingles", "rare")
-    merged = components(_links(distinct, min_similarity))
+        F.min("text").alias("text"), F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    distinct = sets.where("shingles IS NOT NULL").select("text", "n_shingles", "shingles", "rare").join(
+        copies.select("text", "first_id", "copies"), "text")
+    found = _links(distinct, min_similarity).checkpoint()
+    others = found.where("text IS NOT NULL").groupBy("text").agg(F.sum("others").alias("others"))
+    merged = components(found.select("a", "b")).withColumnRenamed("node", "first_id")
+    linked = copies.join(others, "text", "left").join(merged, "first_id", "left").select(
+        "n_shingles", "fingerprint", F.coalesce("component", "first_id").alias("component"),
+        (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links"))
     return (
         sets.select("id", "n_shingles", "fingerprint")
-        .join(copies, ["n_shingles", "fingerprint"], "left")
-        .join(merged.withColumnRenamed("node", "first_id"), "first_id", "left")
-        .select("id", "n_shingles", F.coalesce("component", "first_id", "id").alias("component_id"))
+        .join(linked, ["n_shingles", "fingerprint"], "left")
+        .select("id", "n_shingles", F.coalesce("links", F.lit(0)).alias("n_links"),
+                F.coalesce("component", "id").alias("component_id"))
     )
 
 
@@ -171,58 +179,95 @@ def _collect(table: pa.Table, min_similarity: int) -> pa.Table:
 
 
 def _links(texts: DataFrame, min_similarity: int) -> DataFrame:
-    """Links (a, b) that connect all similar texts; not every link of a connected group."""
-    rare = texts.select("id", F.explode("rare").alias("shingle"))
-    leaders = rare.groupBy("shingle").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    stars = rare.join(leaders.where("leader < last"), "shingle").where("id <> leader")
-    families = components(stars.select("id", "leader").distinct(), "id", "leader")
-    members = texts.drop("rare").join(families.withColumnRenamed("node", "id"), "id")
+    """Links (a, b) that connect the ids of all similar texts, and rows (text, others).
+
+    others is the number of rows whose texts are similar to a text but differ from it, in parts to be
+    added up. The links are only as many as it takes to connect a group.
+    """
+    rare = texts.select("text", F.explode("rare").alias("shingle"))
+    leaders = rare.groupBy("shingle").agg(F.min("text").alias("leader"), F.max("text").alias("last"))
+    stars = rare.join(leaders.where("leader < last"), "shingle").where("text <> leader")
+    families = components(stars.select("text", "leader").distinct(), "text", "leader")
+    members = texts.drop("rare").join(families.withColumnRenamed("node", "text"), "text")
     blocks = members.groupBy("component").agg(
         F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    own = F.pmod(F.xxhash64("text"), "blocks").cast("int")
     return (
         members.join(blocks, "component")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("component", F.least("own", "other").alias("low"),
-                F.greatest("own", "other").alias("high"), "id", "n_shingles", "shingles")
+                F.greatest("own", "other").alias("high"), "own", "text", "first_id", "copies",
+                "n_shingles", "shingles")
         .groupBy("component", "low", "high")
-        .applyInArrow(lambda table: _compare(table, min_similarity), "a long, b long")
+        .applyInArrow(lambda table: _compare(table, min_similarity), _FOUND)
     )
 
 
 def _compare(table: pa.Table, min_similarity: int) -> pa.Table:
-    """Links that span the similar texts of one block, found with a token-group matrix."""
-    ids, sizes = table.column("id").to_numpy(), table.column("n_shingles").to_numpy()
+    """Look the texts of one block up in a token-group matrix of another block, or of the same.
+
+    Two texts of one block meet only where the block is compared with itself, so each pair counts once.
+    """
     sets = [x.values.to_numpy() for x in table.column("shingles")]
     order = np.argsort([mix(s.view(np.uint64)).min() for s in sets])  # similar texts side by side
-    ids, sizes, sets = ids[order], sizes[order], [sets[i] for i in order]
-    _, shingles = np.unique(np.concatenate(sets), return_inverse=True)
-    bounds = np.r_[0, np.cumsum([len(s) for s in sets])]
-    group = np.arange(len(sets)) // GROUP_TEXTS
-    matrix = np.zeros((group[-1] + 1, shingles.max() + 1), bool)
-    matrix[np.repeat(group, np.diff(bounds)), shingles] = True
-
-    joined, held, links = np.arange(len(sets)), np.zeros(matrix.shape[1], bool), []
-    for i in range(len(sets)):
-        own = shingles[bounds[i] : bounds[i + 1]]
-        overlap = matrix[group[i] :, own].sum(axis=1)
-        held[own] = True
-        for g in group[i] + np.flatnonzero(100 * overlap >= min_similarity * sizes[i]):
-            low, high = g * GROUP_TEXTS, min((g + 1) * GROUP_TEXTS, len(sets))
-            if (joined[low:high] == joined[i]).all():
-                continue
-            common = np.add.reduceat(held[shingles[bounds[low] : bounds[high]]],
-                                     bounds[low:high] - bounds[low], dtype=np.int64)
-            union = sizes[i] + sizes[low:high] - common
-            for j in low + np.flatnonzero(100 * common >= min_similarity * union):
-                if joined[j] != joined[i]:
-                    joined[joined == joined[j]] = joined[i]
-                    links.append((ids[i], ids[j]))
-        held[own] = False
-    return pa.table(np.array(links, np.int64).reshape(-1, 2).T.copy().tolist(), names=["a", "b"],
-                    ) if links else pa.table({"a": pa.array([], pa.int64()),
-                                              "b": pa.array([], pa.int64())})
+    texts, ids, copies, sizes, own = (table.column(name).to_numpy()[order] for name in
+                                      ("text", "first_id", "copies", "n_shingles", "own"))
+    low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+    asked, stored = np.flatnonzero(own == low), np.flatnonzero(own == high)
+    lengths = np.array([len(sets[i]) for i in order])
+    _, shingles = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
+    shingles = np.split(shingles, np.cumsum(lengths)[:-1])
+    n_groups = -(-len(stored) // GROUP_TEXTS)
+    groups = [stored[g * GROUP_TEXTS : (g + 1) * GROUP_TEXTS] for g in range(n_groups)]
+    held = [np.concatenate([shingles[i] for i in group]) for group in groups]
+    matrix = np.zeros((n_groups, 1 + max(s.max() for s in shingles)), bool)
+    for row, those in zip(matrix, held, strict=True):
+        row[those] = True
+
+    joined, others, links = np.arange(len(sets)), np.zeros(len(sets), np.int64), []
+    place = np.zeros(matrix.shape[1], np.int64)  # column of a shingle; 0 if no asked text holds it
+    for start in range(0, len(asked), GROUP_TEXTS):
+        mine = asked[start : start + GROUP_TEXTS]
+        wanted = np.concatenate([shingles[i] for i in mine])
+        columns = np.unique(wanted)
+        place[columns] = np.arange(1, len(columns) + 1)
+        own_table = _table(place[wanted], lengths[mine], len(columns))
+        first = start // GROUP_TEXTS if low == high else 0
+        overlap = matrix[first:, columns] @ own_table.T
+        near = first + np.flatnonzero((100 * overlap >= min_similarity * sizes[mine]).any(axis=1))
+        step = max(1, TABLE_CELLS // (GROUP_TEXTS * len(columns)))
+        for part in (near[k : k + step] for k in range(0, len(near), step)):
+            theirs = np.concatenate([groups[g] for g in part])
+            common = _table(place[np.concatenate([held[g] for g in part])], lengths[theirs],
+                            len(columns)) @ own_table.T
+            similar = 100 * common >= min_similarity * (sizes[theirs, None] + sizes[mine] - common)
+            if low == high:
+                similar &= theirs[:, None] > mine
+            others[theirs] += similar @ copies[mine]
+            others[mine] += copies[theirs] @ similar
+            for i, linked in zip(mine, similar.T, strict=True):
+                apart = theirs[linked & (joined[theirs] != joined[i])]
+                if len(apart):
+                    labels, firsts = np.unique(joined[apart], return_index=True)
+                    joined[np.isin(joined, labels)] = joined[i]
+                    links += [(ids[i], ids[j]) for j in apart[firsts]]
+        place[columns] = 0
+    counted = np.flatnonzero(others)
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    no_link, no_count = pa.nulls(len(counted), pa.int64()), pa.nulls(len(links), pa.int64())
+    return pa.table([
+        pa.chunked_array(column) for column in (
+            [pa.array(a.copy()), no_link], [pa.array(b.copy()), no_link],
+            [no_count, pa.array(texts[counted])], [no_count, pa.array(others[counted])])
+    ], names=["a", "b", "text", "others"]).combine_chunks()
+
+
+def _table(places: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """A row for each text with 1 in the columns of its shingles, which count from 1; 0 is dropped."""
+    table = np.zeros((len(lengths), width + 1))
+    table[np.repeat(np.arange(len(lengths)), lengths), places] = 1
+    return table[:, 1:]
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

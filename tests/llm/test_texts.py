@@ -67,6 +67,19 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert label[2] == 0 and label[9] == 8
 
 
+@pytest.mark.parametrize("block", [jaccard_join.BLOCK_SHINGLES, 900])
+def test_every_link_counts_within_a_family(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
+    texts = [passage(i, 60) for i in range(0, 40, 2)] * 2 + [passage(i, 60) for i in range(1, 40, 2)]
+    sets = [{tuple(w[j : j + 5]) for j in range(56)} for w in map(str.split, texts)]
+    expected = {i: sum(100 * len(a & b) >= 80 * len(a | b) for b in sets) - 1
+                for i, a in enumerate(sets)}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = jaccard_join.near_duplicates(rows).collect()
+    assert {r.id: r.n_links for r in found} == expected
+    assert {r.component_id for r in found} == {0}
+
+
 def test_repeated_passages_equal_all_windows(docs):
     holders = defaultdict(set)
     for i, text in TEXTS.items():
