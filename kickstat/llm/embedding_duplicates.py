@@ -18,10 +18,12 @@ from kickstat.llm.components import components
 from kickstat.sources.tables import embeddings
 
 MIN_COSINE = 0.93
-#: Vectors that the rotation is fitted on; all vectors are indexed.
+#: Vectors that the rotation of each length is fitted on; all vectors are indexed.
 MOST_TRAINING_VECTORS = 10_000
 ROTATION_STEPS = 30
 SEED = 5
+#: Up to so many vectors of one length are all compared; they are too few to fit a rotation on.
+FEW_VECTORS = 500
 MOST_BITS = 64
 TABLE_BITS = 13
 #: Most differing bits of a pair that is compared, as a share of the code; unrelated codes have half.
@@ -42,19 +44,24 @@ def fit_rotation(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return centre, axes @ turn
 
 
-def _with_codes(vectors: DataFrame, centre: np.ndarray, rotation: np.ndarray) -> DataFrame:
-    """Add the unit vector's binary code as a long."""
-    weights = np.uint64(1) << np.arange(rotation.shape[1], dtype=np.uint64)
-
+def _with_codes(vectors: DataFrame, rotations: dict[int, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Add the unit vector's binary code as a long, and the number of its bits."""
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = batch.column("unit").flatten().to_numpy().reshape(batch.num_rows, -1)
-            signs = (units - centre) @ rotation >= 0
-            codes = (signs * weights).sum(axis=1, dtype=np.uint64).view(np.int64)
-            yield batch.append_column("code", pa.array(codes))
+            lengths = batch.column("length").to_numpy()
+            codes, bits = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int32)
+            for length in np.unique(lengths):
+                here = lengths == length
+                centre, rotation = rotations[int(length)]
+                units = batch.column("unit").filter(pa.array(here)).flatten().to_numpy()
+                signs = (units.reshape(-1, length) - centre) @ rotation >= 0
+                weights = np.uint64(1) << np.arange(rotation.shape[1], dtype=np.uint64)
+                codes[here] = (signs * weights).sum(axis=1, dtype=np.uint64).view(np.int64)
+                bits[here] = rotation.shape[1]
+            yield batch.append_column("code", pa.array(codes)).append_column("bits", pa.array(bits))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in vectors.dtypes)
-    return vectors.mapInArrow(coded, f"{schema}, code long")
+    return vectors.mapInArrow(coded, f"{schema}, code long, bits int")
 
 
 def _keys(bits: int, flip: bool) -> Column:
@@ -72,6 +79,16 @@ def _dot(a: Column | str, b: Column | str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
 
 
+def _rotation(distinct: DataFrame, length: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and rotation for the vectors of one length; few vectors all get the same code."""
+    if n > FEW_VECTORS:
+        sample = distinct.where(F.col("length") == length).select("unit").orderBy(
+            F.xxhash64("id")).limit(MOST_TRAINING_VECTORS).collect()
+        if len(sample) > FEW_VECTORS:
+            return fit_rotation(np.array([row.unit for row in sample]))
+    return np.zeros(length), np.zeros((length, 1))
+
+
 def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id",
                            vector_column: str = "embedding", label_column: str = "label",
                            min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -80,9 +97,10 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id",
     Returns for each row the id, n_links (other rows linked directly), component_id (smallest id
     reachable by links, itself included) and kept (whether that is its own id). A vector that is
     null, empty, zero or holds null or non-finite numbers links to nothing, as does one without a
-    label or of another length than the longest. Equal vectors count once in the search. The
-    search is approximate: no link below min_cosine is returned, a few above it may be missed. An
-    empty table gives an empty result.
+    label. Vectors of different lengths don't link; each length is searched on its own. Equal
+    vectors count once in the search. The search is approximate for lengths with many vectors: no
+    link below min_cosine is returned, a few above it may be missed. An empty table gives an empty
+    result.
     """
     numbers = F.col(vector_column).cast("array<double>")
     rows = vectors.select(F.col(id_column).cast("long").alias("id"),
@@ -90,25 +108,29 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id",
     is_number = F.forall("vector", lambda x: F.abs(x) < float("inf"))
     usable = rows.where(F.col("label").isNotNull() & F.coalesce(is_number, F.lit(False))).withColumn(
         "norm", F.sqrt(_dot("vector", "vector"))).where("norm > 0 AND norm < double('inf')")
-    length = usable.agg(F.max(F.size("vector"))).first()[0]
+    sizes = usable.groupBy(F.size("vector").alias("length")).count().collect()
     alone = rows.select("id", F.lit(0).cast("long").alias("n_links"),
                         F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    if length is None:
+    if not sizes:
         return alone.withColumnRenamed("id", id_column)
-    distinct = usable.where(F.size("vector") == length).groupBy("label", "vector", "norm").agg(
+    distinct = usable.groupBy("label", "vector", "norm").agg(
         F.min("id").alias("id"), F.count("*").alias("copies")).withColumn(
-        "unit", F.transform("vector", lambda x: x / F.col("norm")))
-
-    sample = distinct.select("unit").orderBy(F.xxhash64("id")).limit(MOST_TRAINING_VECTORS).collect()
-    centre, rotation = fit_rotation(np.array([row.unit for row in sample]))
-    codes = _with_codes(distinct, centre, rotation).checkpoint()
-
-    bits = rotation.shape[1]
-    own = codes.select(F.col("id").alias("a"), "label", F.col("code").alias("code_a"), _keys(bits, True))
-    other = codes.select(F.col("id").alias("b"), "label", F.col("code").alias("code_b"), _keys(bits, False))
+        "unit", F.transform("vector", lambda x: x / F.col("norm"))).withColumn(
+        "length", F.size("vector"))
+
+    rotations = {length: _rotation(distinct, length, n) for length, n in sizes}
+    codes = _with_codes(distinct, rotations).checkpoint()
+
+    most_bits = max(rotation.shape[1] for _, rotation in rotations.values())
+    has_table = F.col("table") * TABLE_BITS < F.col("bits")
+    own = codes.select(F.col("id").alias("a"), "label", "length", "bits", F.col("code").alias("code_a"),
+                       _keys(most_bits, True)).where(has_table)
+    other = codes.select(F.col("id").alias("b"), "label", "length", "bits", F.col("code").alias("code_b"),
+                         _keys(most_bits, False)).where(has_table).drop("bits")
     differing = F.bit_count(F.col("code_a").bitwiseXOR(F.col("code_b")))
-    pairs = own.join(other, ["label", "table", "key"]).where(
-        (F.col("a") < F.col("b")) & (differing <= MOST_DIFFERENT * bits)).select("a", "b").distinct()
+    pairs = own.join(other, ["label", "length", "table", "key"]).where(
+        (F.col("a") < F.col("b")) & (differing <= MOST_DIFFERENT * F.col("bits"))).select(
+        "a", "b").distinct()
     links = (
         pairs.join(codes.select(F.col("id").alias("a"), F.col("unit").alias("unit_a"),
                                 F.col("copies").alias("copies_a")), "a")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kickstat.llm import mixing, token_files
+from kickstat.llm import embedding_duplicates, mixing, token_files
 from kickstat.llm.components import components
 from kickstat.llm.embedding_duplicates import near_duplicate_vectors
 
@@ -20,7 +20,9 @@ def test_components_of_a_long_path(spark):
     assert found == {**dict.fromkeys(range(1, 41), 1), 80: 80, 90: 80}
 
 
-def test_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("few", [0, embedding_duplicates.FEW_VECTORS])
+def test_vectors_equal_brute_force(spark, monkeypatch, few):
+    monkeypatch.setattr(embedding_duplicates, "FEW_VECTORS", few)
     random = np.random.default_rng(1)
     base = random.normal(size=(150, 16))
     near = base[:60] + random.normal(size=(60, 16)) * 0.1
@@ -40,6 +42,25 @@ def test_vectors_equal_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(211, 216))
 
 
+@pytest.mark.parametrize("few", [20, embedding_duplicates.FEW_VECTORS])
+def test_vectors_of_each_length_are_searched(spark, monkeypatch, few):
+    monkeypatch.setattr(embedding_duplicates, "FEW_VECTORS", few)
+    random = np.random.default_rng(2)
+    vectors = []
+    for length, n in ((16, 100), (70, 60), (24, 1), (90, 0)):
+        base = random.normal(size=(n, length))
+        vectors += [*base.tolist(), *(base + random.normal(size=base.shape) * 0.05).tolist()]
+    vectors.append([1.0] * 90)
+    found = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(
+        [(i, v, 1) for i, v in enumerate(vectors)],
+        "vec_id long, embedding array<double>, label int")).collect()}
+    linked = {length: [found[i].n_links for i, v in enumerate(vectors) if len(v) == length]
+              for length in (16, 70, 24, 90)}
+    assert np.mean(linked[16]) > 0.9 and np.mean(linked[70]) > 0.9
+    assert linked[24] == [1, 1] and linked[90] == [0]
+    assert found[321].component_id == 320 and not found[321].kept
+
+
 def test_shortage_goes_to_siblings_before_ancestors():
     tokens = {("a", "x", "1"): 10, ("a", "x", "2"): 1000, ("b", "x", "1"): 1000}
     budgets = mixing.leaf_budgets(tokens, {}, 400, 1)
