@@ -31,7 +31,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 50 words and more that a document with a smaller id holds too."""
+    """Cut passages of 50 words and more that occurred before, in the same or another document."""
     return repeated_passages.cut_passages(docs, repeated_passages.repeated_passages(docs))
 
 

@@ -1,4 +1,4 @@
-"""Passages that several texts share, found with sparse suffix arrays.
+"""Passages that occur more than once in or across texts, found with sparse suffix arrays.
 
 A full suffix array holds a suffix for every word. Here only suffixes that start at minimisers stay:
 the word run with the smallest hash among all runs inside a passage of the least wanted length.
@@ -33,11 +33,12 @@ _SPANS = "id long, removed boolean, start long, stop long, first_id long"
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
-    """Maximal stretches of words made of 50-word passages that another row holds too.
+    """Maximal stretches of words made of 50-word passages that occur elsewhere too.
 
     Returns (id, start_word, end_word, n_words, removed, first_id): word numbers from 0, the end
-    not included. first_id is the smallest id that holds some of the passages. removed tells whether
-    rows with smaller ids hold them, so cutting these stretches leaves one copy of everything.
+    not included. Elsewhere is in another row or in the same text. first_id is the smallest id
+    that holds some of the passages. removed tells whether a row with a smaller id holds them, or the
+    same text further ahead without overlap, so cutting these stretches leaves one copy of everything.
     Words are case-folded for A-Z only. Texts that are null or have fewer than 50 words share
     nothing; rows with the same id count as one document; rows without an id are left out. An empty
     table gives an empty result.
@@ -124,7 +125,12 @@ def _extend(table: pa.Table) -> pa.Table:
     extensions = extensions.reshape(len(ids), -1)
     _, same, counts = np.unique(suffixes, return_inverse=True, return_counts=True)
     met = counts[same] > 1
-    ids, starts, suffixes, extensions = (x[met] for x in (ids, starts, suffixes, extensions))
+    order = np.flatnonzero(met)[np.lexsort((starts[met], ids[met]))]
+    ids, starts, suffixes, extensions = (x[order] for x in (ids, starts, suffixes, extensions))
+    starts = starts.astype(np.int64)
+    # Places are numbered by their first row; a row that is there twice has the same places.
+    is_new = np.r_[True, (ids[1:] != ids[:-1]) | (starts[1:] != starts[:-1])][: len(ids)]
+    places = np.maximum.accumulate(np.where(is_new, np.arange(len(ids)), 0))
     first = np.empty(extensions.shape, np.int64)
     shared = np.zeros(extensions.shape, bool)
     for left in range(extensions.shape[1] if len(ids) else 0):
@@ -132,18 +138,19 @@ def _extend(table: pa.Table) -> pa.Table:
         order = np.argsort(matches)
         runs = np.flatnonzero(np.r_[True, np.diff(matches[order]) != 0])
         lengths = np.diff(np.r_[runs, len(ids)])
-        lowest = np.minimum.reduceat(ids[order], runs)
-        several = lowest != np.maximum.reduceat(ids[order], runs)
+        lowest = np.minimum.reduceat(places[order], runs)
+        several = lowest != np.maximum.reduceat(places[order], runs)
         first[order, left] = np.repeat(lowest, lengths)
         shared[order, left] = np.repeat(several, lengths)
     shared &= extensions > 0
+    later = (ids[first] < ids[:, None]) | (starts[first] + MIN_WORDS <= starts[:, None])
     found = []
     for removed in (False, True):
-        own = shared & ((first < ids[:, None]) == removed)
+        own = shared & (later == removed)
         rows = np.flatnonzero(own.any(axis=1))
-        own, at = own[rows], starts[rows].astype(np.int64)
+        own, at = own[rows], starts[rows]
         most_left = own.shape[1] - 1 - own[:, ::-1].argmax(axis=1)
-        first_ids = np.where(own, first[rows], ids[rows, None]).min(axis=1)
+        first_ids = np.where(own, ids[first[rows]], ids[rows, None]).min(axis=1)
         spans = _joined(ids[rows], at - most_left, at - own.argmax(axis=1) + MIN_WORDS, first_ids)
         found.append((spans[0], np.full(len(spans[0]), removed), *spans[1:]))
     columns = [np.concatenate(c) for c in zip(*found, strict=True)]
@@ -183,6 +190,6 @@ def cut_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id"
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shared passages of the documents."""
+    """Repeated passages of the documents."""
     found = repeated_passages(read_table(spark, data_dir, "documents"))
     return found.withColumnsRenamed({"id": "doc_id", "first_id": "first_doc_id"})

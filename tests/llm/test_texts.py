@@ -39,6 +39,7 @@ TEXTS = {
     12: "line one here\nline one here\n\nend ### 100%", 13: "x" * 5000 + " é 日本 ",
     14: "Released under the MIT License. Apache License, Version 2.0 (CC BY-NC) under the mit license",
     15: passage(500, 49), 16: "the of and to " * 3 + passage(900, 20),
+    17: passage(2000, 70) + " between " + passage(2000, 60) + " after",
 }
 
 
@@ -85,14 +86,15 @@ def test_repeated_passages_equal_all_windows(docs):
     for i, text in TEXTS.items():
         w = words(text)
         for j in range(len(w) - 49):
-            holders[tuple(w[j : j + 50])].add(i)
+            holders[tuple(w[j : j + 50])].add((i, j))
     expected = defaultdict(set)
     for i, text in TEXTS.items():
         w = words(text)
         for j in range(len(w) - 49):
-            others = holders[tuple(w[j : j + 50])]
-            if len(others) > 1:
-                expected[i, min(others) < i].update(range(j, j + 50))
+            places = holders[tuple(w[j : j + 50])]
+            first, start = min(places)
+            if len(places) > 1:
+                expected[i, first < i or start + 50 <= j].update(range(j, j + 50))
     passages = repeated_passages.repeated_passages(docs).cache()
     found = defaultdict(set)
     for r in passages.collect():
@@ -103,6 +105,7 @@ def test_repeated_passages_equal_all_windows(docs):
         left = [w for j, w in enumerate(words(text, False)) if j not in expected[i, True]]
         assert words(cut[i], False) == left
     assert cut[5] is None and cut[0] == TEXTS[0]
+    assert cut[11] == "same " * 50 and cut[17] == passage(2000, 70) + " between after"
 
 
 def test_rule_counts_equal_plain_python(docs):
