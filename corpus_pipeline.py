@@ -43,11 +43,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, with their number."""
+    """Token ids of each document, their number, and the text decoded from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY)
-    encoded = byte_pairs.encode(docs.select("doc_id", "lang", "source", "text"),
-                                byte_pairs.read_ranks(spark, path))
-    return encoded.withColumnRenamed("text", "token_ids").withColumn(
+    ranks = byte_pairs.read_ranks(spark, path)
+    encoded = byte_pairs.encode(
+        docs.select("doc_id", "lang", "source", F.col("text").alias("token_ids")), ranks, "token_ids")
+    decoded = byte_pairs.decode(encoded.withColumn("text", F.col("token_ids")), ranks, "text")
+    return decoded.withColumn("text", F.col("text").cast("string")).withColumn(
         "n_tokens", F.size("token_ids").cast("long"))
 
 
@@ -56,7 +58,7 @@ STAGES = [
     ("n-gram Jaccard join", keep_one_of_near_copies),
     ("suffix-array dedup", cut_repeated_passages),
     ("mixing sources to target weights", mix_to_weights),
-    ("byte-level BPE encoding", tokenise),
+    ("byte-level BPE encoding and decoding", tokenise),
 ]
 
 

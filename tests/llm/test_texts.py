@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kickstat.llm import (
     byte_pairs,
     jaccard_join,
@@ -159,6 +160,12 @@ def test_coding_equals_the_library_and_round_trips(spark, docs):
         assert r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_corpus_holds_tokens_and_the_text_decoded_from_them(spark, docs):
+    found = {r.doc_id: r for r in corpus_pipeline.tokenise(spark, docs, "").collect()}
+    assert {i: r.text for i, r in found.items()} == {i: text or "" for i, text in TEXTS.items()}
+    assert all(r.n_tokens == len(r.token_ids) and r.source == "s" for r in found.values())
+
+
 def test_classifier_on_held_out_documents(spark, root):
     found = quality_classifier.document_quality(spark, os.path.join(root, "sf0.01"))
     labels = spark.read.parquet(os.path.join(root, "sf0.01", "labels.parquet"))
