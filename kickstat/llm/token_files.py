@@ -36,12 +36,12 @@ def _find_ends(blocks: Iterator[pa.RecordBatch], separator: int, kind: np.dtype,
 
 def count_tokens(spark: SparkSession, folder: str, separator: int, dtype: str = "<u2",
                  block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """Length of every document in the files of a folder: (file, document, start, n_tokens).
+    """Length of every document in the files of a folder: (file, document, start, n_tokens, ended).
 
     document numbers a file's documents from 0, start is the place of its first token, n_tokens
     leaves out the separator. Two separators in a row hold an empty document. Tokens behind a file's
-    last separator belong to a document that isn't finished and are not counted; an empty file has
-    no documents. A last token that is cut off is ignored.
+    last separator are one more document, for which ended is false; an empty file has no documents.
+    A last token that is cut off is ignored.
     """
     kind = np.dtype(dtype)
     files = spark.read.format("binaryFile").load(folder).where("length > 0").select(
@@ -56,10 +56,18 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, dtype: str =
         F.coalesce(F.sum("n_ends").over(earlier), F.lit(0)).alias("documents_before"),
         F.coalesce(F.max("last_end").over(earlier), F.lit(-1)).alias("end_before"))
     previous = F.lag("end").over(Window.partitionBy("file", "block").orderBy("place"))
-    return (
+    tails = found.where("place = 0").groupBy("file").agg(
+        F.sum("n_ends").alias("document"), (F.coalesce(F.max("last_end"), F.lit(-1)) + 1).alias("start")
+    ).join(files, "file").select(
+        "file", "document", "start",
+        (F.floor(F.col("length") / kind.itemsize) - F.col("start")).alias("n_tokens"),
+        F.lit(False).alias("ended")).where("n_tokens > 0")
+    ended = (
         found.where("end IS NOT NULL").withColumn("previous", previous)
         .join(before, ["file", "block"])
         .select("file", (F.col("documents_before") + F.col("place")).alias("document"),
                 (F.coalesce("previous", "end_before") + 1).alias("start"), "end")
-        .select("file", "document", "start", (F.col("end") - F.col("start")).alias("n_tokens"))
+        .select("file", "document", "start", (F.col("end") - F.col("start")).alias("n_tokens"),
+                F.lit(True).alias("ended"))
     )
+    return ended.unionByName(tails)

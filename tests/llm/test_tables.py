@@ -88,5 +88,7 @@ def test_token_counts_over_block_borders(spark, workdir, block):
     for name, ids in files.items():
         np.array(ids, "<u2").tofile(os.path.join(workdir, name))
     found = token_files.count_tokens(spark, f"file://{workdir}", end, block_tokens=block).orderBy(
-        "document").collect()
-    assert [(r.document, r.start, r.n_tokens) for r in found] == [(0, 0, 2), (1, 3, 0), (2, 4, 5)]
+        "file", "document").collect()
+    assert [(r.file[-5:], r.document, r.start, r.n_tokens, r.ended) for r in found] == [
+        ("a.bin", 0, 0, 2, True), ("a.bin", 1, 3, 0, True), ("a.bin", 2, 4, 5, True),
+        ("a.bin", 3, 10, 1, False), ("b.bin", 0, 0, 2, False)]
