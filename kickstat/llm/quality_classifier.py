@@ -29,6 +29,8 @@ MOST_TRAINING_TEXTS = 1000
 LEAST_SCORE = 0.3
 #: Features that every text has, and that a word has which repeats the word before it.
 ANY_TEXT, REPEATED_WORD = 0, 1
+#: Text that a task scores at a time; its features take about 35 times as much memory.
+SLICE_BYTES = 1 << 20
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -117,11 +119,15 @@ def score(docs: DataFrame, log_odds: np.ndarray, text_column: str = "text") -> D
 
     Rows are returned as (document, score) with the whole row as a struct, so no column can clash.
     """
-    rows = docs.select(F.struct("*").alias("document"), F.col(text_column).alias("text"))
+    rows = docs.select(F.struct("*").alias("document"))
     known = docs.sparkSession.sparkContext.broadcast(log_odds)
 
+    def with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+        documents = batch.column("document")
+        return pa.RecordBatch.from_arrays([documents, documents.field(text_column)], ["document", "text"])
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch, "text")):
+        for part in (part for batch in batches for part in slices(with_text(batch), "text", SLICE_BYTES)):
             total, count = np.zeros(part.num_rows), np.zeros(part.num_rows)
             for buckets, starts in _features(part.column("text")):
                 sums = np.cumsum(np.r_[0, known.value[buckets]], dtype=np.float64)
