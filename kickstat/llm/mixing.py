@@ -84,8 +84,9 @@ def mix(docs: DataFrame, domain: Column, language: Column, source: Column,
     held = {tuple(row[:3]): row.tokens for row in
             rows.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens")).collect()}
     budgets = leaf_budgets(held, weights, budget_share * sum(held.values()), max_epochs)
-    plan = [(*leaf, int(budgets[leaf] // tokens) if tokens else 1,
-             round(budgets[leaf] % tokens) if tokens else 0) for leaf, tokens in held.items()]
+    # Rounded first: a budget just below a whole epoch by rounding errors is that epoch.
+    plan = [(*leaf, *(divmod(round(budgets[leaf]), tokens) if tokens else (1, 0)))
+            for leaf, tokens in held.items()]
     leaves = docs.sparkSession.createDataFrame(
         plan, "domain string, language string, source string, epochs int, rest long")
 

@@ -81,6 +81,28 @@ def test_mixture_takes_epochs_and_prefixes(spark):
     assert mixing.mix(docs.where("false"), F.lit("all"), F.lit(None), F.col("source"), {}).isEmpty()
 
 
+def test_mixture_meets_every_budget_within_a_document(spark):
+    """Sources of many sizes, with weights that are no exact binary numbers."""
+    sizes = {f"s{n}": n for n in range(1, 61)}
+    weights = {f"all/none/{name}": 0.1 * (1 + n % 7) for name, n in sizes.items()}
+    docs = spark.createDataFrame([(100 * n + i, "w", name) for name, n in sizes.items() for i in range(n)],
+                                 "doc_id long, text string, source string")
+    for share in (1.0, 0.7):
+        taken = mixing.mix(docs, F.lit("all"), F.lit(None), F.col("source"), weights, share, 2)
+        totals = {r.source: r.n for r in taken.groupBy("source").agg(F.count("*").alias("n")).collect()}
+        budgets = mixing.leaf_budgets({("all", "none", name): n for name, n in sizes.items()}, weights,
+                                      share * sum(sizes.values()), 2)
+        for (_, _, name), budget in budgets.items():
+            assert abs(totals.get(name, 0) - budget) <= 1, (name, budget)
+
+
+@pytest.mark.parametrize("tokens", [1, 3, 6, 12, 49])
+def test_mixture_of_one_source_is_whole(spark, tokens):
+    docs = spark.createDataFrame([(i, "w") for i in range(tokens)], "doc_id long, text string")
+    weights = {"all": 0.3, "all/en": 0.7, "all/en/x": 0.1}
+    assert mixing.mix(docs, F.lit("all"), F.lit("en"), F.lit("x"), weights).count() == tokens
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_token_counts_over_block_borders(spark, workdir, block):
     end = 9
