@@ -130,7 +130,12 @@ def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about `most` bytes of text each, a longer text alone."""
+    """Parts of a batch with about `most` bytes of text each, a longer text alone.
+
+    Arrow would keep the memory of the batches before this one for later; tasks of several stages
+    share an executor, so it goes back to the system.
+    """
+    pa.default_memory_pool().release_unused()
     _, offsets = text_buffers(batch.column(column))
     start = 0
     while start < batch.num_rows:
