@@ -23,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kickstat.llm.word_hashes import slices
 from kickstat.sources.tables import read_table
 
 #: Each match is encoded separately.
@@ -32,6 +33,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 LEAF_BYTES = 24
 NO_IDS = np.zeros(0, np.int32)
 CACHED_PIECES = 1 << 18
+SLICE_BYTES = 1 << 20
 
 
 class BytePairs:
@@ -124,6 +126,12 @@ def read_ranks(spark: SparkSession, path: str) -> Broadcast[bytes]:
         return spark.sparkContext.broadcast(file.read())
 
 
+def _encode_all(coder: BytePairs, texts: pa.Array) -> pa.Array:
+    coded = [coder.encode(text or "") for text in texts.to_pylist()]
+    ends = np.cumsum([0, *map(len, coded)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([NO_IDS, *coded]))
+
+
 def _map_column(rows: DataFrame, column: str, kind: str, change: Callable[[pa.Array], pa.Array]
                 ) -> DataFrame:
     """Replace one column batch by batch; the others pass through unchanged."""
@@ -144,12 +152,8 @@ def encode(docs: DataFrame, ranks: Broadcast[bytes], text_column: str = "text")
 
     Special tokens are not used: their names are ordinary text. Rows keep all other columns.
     """
-    def ids(texts: pa.Array) -> pa.Array:
-        coder = _coder_of(ranks.value)
-        coded = [coder.encode(text or "") for text in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, coded)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([NO_IDS, *coded]))
-    return _map_column(docs, text_column, "array<int>", ids)
+    return _map_column(docs, text_column, "array<int>",
+                       lambda texts: _encode_all(_coder_of(ranks.value), texts))
 
 
 def decode(rows: DataFrame, ranks: Broadcast[bytes], ids_column: str) -> DataFrame:
@@ -159,21 +163,32 @@ def decode(rows: DataFrame, ranks: Broadcast[bytes], ids_column: str) -> DataFra
     return _map_column(rows, ids_column, "binary", texts)
 
 
-def encode_and_decode(docs: DataFrame, ranks: Broadcast[bytes], id_column: str = "doc_id",
-                      text_column: str = "text") -> DataFrame:
-    """Token ids of each row and the bytes decoded from them: id, token_ids, decoded."""
-    encoded = encode(docs.select(id_column, F.col(text_column).cast("string").alias("token_ids")),
-                     ranks, "token_ids")
-    return decode(encoded.withColumn("decoded", F.col("token_ids")), ranks, "decoded")
+def encode_and_decode(docs: DataFrame, ranks: Broadcast[bytes], text_column: str = "text") -> DataFrame:
+    """Token ids of each text and the bytes decoded from them: (document, token_ids, decoded).
+
+    document holds all columns but the text, so none can clash. A null text counts as empty; an empty
+    table gives an empty result.
+    """
+    others = [F.col(name) for name in docs.columns if name != text_column]
+    rows = docs.select(F.struct(*others).alias("document"), F.col(text_column).cast("string").alias("text"))
+    kind = rows.schema["document"].dataType.simpleString()
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder_of(ranks.value)
+        for part in (part for batch in batches for part in slices(batch, "text", SLICE_BYTES)):
+            ids = _encode_all(coder, part.column("text"))
+            yield pa.RecordBatch.from_arrays([part.column("document"), ids, coder.decode_all(ids)],
+                                             ["document", "token_ids", "decoded"])
+
+    return rows.mapInArrow(coded, f"document {kind}, token_ids array<int>, decoded binary")
 
 
 def token_digests(docs: DataFrame, ranks: Broadcast[bytes]) -> DataFrame:
     """Number of tokens and digests of the ids and of the decoded bytes, for each document."""
-    coded = encode_and_decode(docs, ranks)
     ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
-    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                        F.sha2(ids, 256).alias("ids_sha256"),
-                        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encode_and_decode(docs.select("doc_id", "text"), ranks).select(
+        "document.doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:

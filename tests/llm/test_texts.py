@@ -185,3 +185,14 @@ def test_empty_tables(docs):
                    license_scan.scan_licenses(none), quality_rules.apply_rules(none),
                    sharding.shard_by_bytes(none)):
         assert result.isEmpty()
+
+
+def test_whole_pipeline(spark, root):
+    """All stages in a row keep documents whole, and a document of each group of copies."""
+    folder = os.path.join(root, "sf0.001")
+    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    found = corpus_pipeline.run(spark, folder).collect()
+    assert len(docs) / 2 < len(found) == len({r.doc_id for r in found}) < len(docs)
+    assert all(set(words(r.text)) <= set(words(docs[r.doc_id])) for r in found)
+    assert len({r.text for r in found if r.text}) == sum(bool(r.text) for r in found)
+    assert all(r.n_tokens == len(r.token_ids) for r in found)
