@@ -43,14 +43,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, their number, and the text decoded from them."""
+    """The documents with the text decoded from their tokens, and the ids and number of these."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY)
     ranks = byte_pairs.read_ranks(spark, path)
-    encoded = byte_pairs.encode(
-        docs.select("doc_id", "lang", "source", F.col("text").alias("token_ids")), ranks, "token_ids")
-    decoded = byte_pairs.decode(encoded.withColumn("text", F.col("token_ids")), ranks, "text")
-    return decoded.withColumn("text", F.col("text").cast("string")).withColumn(
-        "n_tokens", F.size("token_ids").cast("long"))
+    return byte_pairs.encode_and_decode(docs, ranks).select(
+        "document.*", F.col("decoded").cast("string").alias("text"), "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"))
 
 
 STAGES = [
@@ -63,7 +61,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each result is written to the shared folder and reread."""
+    """Apply all stages to the documents; each result is written to the shared folder and reread.
+
+    Returns the documents that are left, with token_ids and n_tokens. A null text counts as empty and
+    comes out as one. Rows that share a doc_id count as one document for the deduplication, so repeated
+    rows stay together. Further columns are carried along; an empty table gives an empty result.
+    """
     folder, docs = fresh_subdir(spark, "corpus"), read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
