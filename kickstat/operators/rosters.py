@@ -52,18 +52,19 @@ def match_day(c: str = "match_date"):
 
 
 def merged_players(rosters: DataFrame, measures: dict[str, str] = TEAM_MEASURES,
-                   extra_keys: tuple[str, ...] = ()) -> DataFrame:
+                   extra_keys: tuple[str, ...] = (), smallest: tuple[str, ...] = ()) -> DataFrame:
     """One row per player of a match side, with repeated loads merged.
 
     Grouped by ``(match_id, id, team, h_a, match_date)`` plus ``extra_keys``;
-    each measure is the largest counted value. Rows keep NULL ``h_a`` here so
+    each measure is the largest counted value, each column of ``smallest`` its smallest. Rows keep NULL ``h_a`` here so
     that callers can decide; ``match_date`` becomes the calendar day.
     """
     keys = ["match_id", "id", "team", "h_a", *extra_keys]
     return (rosters
             .withColumn("match_date", match_day())
             .groupBy(*keys, "match_date")
-            .agg(*[F.max(plain_number(src)).alias(dst) for dst, src in measures.items()]))
+            .agg(*[F.max(plain_number(src)).alias(dst) for dst, src in measures.items()],
+                 *[F.min(c).alias(c) for c in smallest]))
 
 
 def side_totals(players: DataFrame, measures: dict[str, str] = TEAM_MEASURES,

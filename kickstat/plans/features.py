@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstat.operators import features as feat
+from kickstat.operators import matchups, reports
 from kickstat.sources import tables
 from kickstat.sources.sinks import EXACT_CSV
 
@@ -121,6 +122,16 @@ def training_table_all_leagues(spark: SparkSession, data_dir: str,
     return b.training(opponent_mode).select("league", *feat.TRAINING_COLUMNS)
 
 
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each side of every match with its record in past meetings with the same opponent."""
+    return matchups.head_to_head(reports.match_results(tables.match_rosters(spark, data_dir)))
+
+
+def lineup_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each starting line-up with its players' own earlier expected goals and assists."""
+    return matchups.lineup_form(tables.match_rosters(spark, data_dir))
+
+
 def league_duplicate_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams with more than one league-history row on one calendar day."""
     return feat.duplicate_days(tables.team_match_log(spark, data_dir))

@@ -48,6 +48,13 @@ def normalise(rows) -> list[tuple]:
     return sorted(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _close(a, b) -> bool:
+    """Equal but for the last digit of a rounded sum."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
+    return a == b or (isinstance(a, float) and isinstance(b, float) and abs(a - b) <= 2 * 10.0 ** -DIGITS)
+
+
 def sql_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb_views(data_dir)
     rel = con.sql(sql)
@@ -60,7 +67,7 @@ def assert_same(df, data_dir: str, sql: str) -> int:
     assert list(df.columns) == list(cols), f"columns differ: {df.columns} vs {cols}"
     got = normalise(tuple(r) for r in df.collect())
     want = normalise(expected)
-    if got != want:
+    if len(got) != len(want) or not all(map(_close, got, want)):
         gs, ws = set(got), set(want)
         only_spark = [r for r in got if r not in ws][:5]
         only_sql = [r for r in want if r not in gs][:5]
