@@ -199,6 +199,8 @@ def _links(texts: DataFrame, min_similarity: int) -> DataFrame:
         .select("component", F.least("own", "other").alias("low"),
                 F.greatest("own", "other").alias("high"), "own", "text", "first_id", "copies",
                 "n_shingles", "shingles")
+        # Dealt anew, as the join left all blocks of a family in one task.
+        .repartition("component", "low", "high")
         .groupBy("component", "low", "high")
         .applyInArrow(lambda table: _compare(table, min_similarity), _FOUND)
     )
