@@ -1,12 +1,10 @@
 """Keep a stored modelling table equal to a full rebuild after each load.
 
-The stored table has one partition per team. After a load, the rebuilt table is
-compared with the stored one by (match_id, team, opponent); only the
-partitions of teams with an added, removed or changed row are overwritten
-(dynamic partition overwrite), so rows of untouched teams are not rewritten.
-Because every new match renumbers its team's history, all rows of such a
-team change; other teams change only where an opponent's pressing did. A team
-that has vanished is overwritten with one row marked as not present.
+The stored table has one partition per team. Beside it lies one number per team, a fingerprint of
+everything that the table reads about the team. After a load, a team whose fingerprint differs has
+changed. Its own rows change and so do those of the teams it met, which carry its pressing counts.
+Only these partitions are computed, from the histories of their teams and opponents, and overwritten.
+A team that has vanished is overwritten with one row marked as not present.
 """
 
 from __future__ import annotations
@@ -15,15 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstat.operators.features import TRAINING_COLUMNS, FeatureBuild
+from kickstat.operators.rosters import TEAM_MEASURES
 from kickstat.plans.features import DEFAULT_LEAGUE
 from kickstat.session import materialize
+from kickstat.sources.sinks import read_if_exists
 
-KEY = ["match_id", "team", "opponent"]
 
-
-def _partition() -> Column:
+def _partition(team: str = "team") -> Column:
     """Partition of a team; a missing name, an empty one and any other differ."""
-    return F.coalesce(F.concat(F.lit("team "), "team"), F.lit("none")).alias("team_part")
+    return F.coalesce(F.concat(F.lit("team "), team), F.lit("none")).alias("team_part")
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -39,35 +37,60 @@ def read_training_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).where("present").select(*TRAINING_COLUMNS)
 
 
-def changed_teams(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Teams (NULL included) with a row added, removed or changed between two tables."""
-    o = old.select(*[F.col(c).alias(f"o_{c}") for c in TRAINING_COLUMNS]).withColumn("_o", F.lit(1))
-    n = new.select(*[F.col(c).alias(f"n_{c}") for c in TRAINING_COLUMNS]).withColumn("_n", F.lit(1))
-    on = F.lit(True)
-    for c in KEY:
-        on = on & F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}"))
-    both = o.join(n, on, "full")
-    same = F.col("_o").isNotNull() & F.col("_n").isNotNull()
-    for c in TRAINING_COLUMNS:
-        same = same & F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}"))
-    team = F.when(F.col("_n").isNotNull(), F.col("n_team")).otherwise(F.col("o_team"))
-    return both.where(~same).select(team.alias("team")).distinct()
+def fingerprints(rosters: DataFrame, log: DataFrame, league: str) -> DataFrame:
+    """(team_part, mark): the sum of the hashes of each team's rows in both stored tables."""
+    played = rosters.select(_partition(), F.xxhash64(
+        "match_id", "id", "h_a", "match_date", *TEAM_MEASURES.values()).alias("mark"))
+    listed = log.where(F.col("league") == league).select(_partition(), F.xxhash64(*sorted(log.columns)).alias("mark"))
+    return played.unionByName(listed).groupBy("team_part").agg(
+        F.sum(F.col("mark").cast("decimal(20,0)")).alias("mark"))
+
+
+def _with_opponents(teams: DataFrame, sides: DataFrame) -> DataFrame:
+    """The teams and all that met them; ``sides`` lists the teams of each match."""
+    matches = sides.join(teams, "team_part", "left_semi").select("match_id").distinct()
+    return materialize(sides.join(matches, "match_id", "left_semi").select("team_part").unionByName(teams).distinct())
+
+
+def affected_teams(changed: DataFrame, stored: DataFrame, rosters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Teams whose rows may differ after a load, and those whose histories the new rows read."""
+    sides = rosters.select("match_id", _partition()).distinct()
+    alone = sides.groupBy("match_id").agg(F.count("*").alias("n")).where("n = 1").select(
+        "match_id", F.lit("none").alias("team_part"))  # its opponent has no name
+    sides = materialize(sides.unionByName(alone).distinct())
+    met_before = stored.select(_partition(), _partition("opponent").alias("opponent_part")).join(
+        changed.select(F.col("team_part").alias("opponent_part")), "opponent_part", "left_semi")
+    # A match that lost a side now has one without a name.
+    unnamed = changed.limit(1).select(F.lit("none").alias("team_part"))
+    affected = _with_opponents(changed, sides).unionByName(met_before.select("team_part")).unionByName(
+        unnamed).distinct()
+    return affected, _with_opponents(affected, sides)
 
 
 def refresh_training_store(spark: SparkSession, path: str, rosters: DataFrame, log: DataFrame,
                            league: str = DEFAULT_LEAGUE) -> DataFrame:
-    """Bring the stored table at ``path`` up to date with the updated stored inputs.
+    """Bring the stored table at ``path`` up to date with the updated stored inputs; returns the rows written.
 
-    Returns the rebuilt table, which the store now equals row for row.
+    Without fingerprints, as on a first run, the whole table is built. They are replaced last, so a run
+    that breaks off is made up for by the next.
     """
-    new = materialize(FeatureBuild(rosters, log, [league]).training().select(*TRAINING_COLUMNS))
-    teams = changed_teams(read_training_store(spark, path), new).select(_partition())
-    rows = _stored(new)
-    gone = teams.join(rows.select("team_part").distinct(), "team_part", "left_anti").select(
-        *[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in TRAINING_COLUMNS],
-        F.lit(False).alias("present"), "team_part")
-    changed = rows.join(teams, "team_part", "left_semi").select(rows.columns).unionByName(gone)
-    # Checkpointed before writing: the rows depend on the table being overwritten.
-    (materialize(changed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("team_part").parquet(path))
-    return new
+    marks_path = f"{path.rstrip('/')}-fingerprints"
+    marks, known = materialize(fingerprints(rosters, log, league)), read_if_exists(spark, marks_path)
+    if known is None:
+        rows = materialize(FeatureBuild(rosters, log, [league]).training().select(*TRAINING_COLUMNS))
+        write_training_store(rows, path)
+    else:
+        changed = materialize(marks.join(known.withColumnRenamed("mark", "known"), "team_part", "full").where(
+            ~F.col("mark").eqNullSafe(F.col("known"))).select("team_part"))
+        affected, needed = affected_teams(changed, read_training_store(spark, path), rosters)
+        read = log.withColumn("team_part", _partition()).join(needed, "team_part", "left_semi").drop("team_part")
+        built = _stored(FeatureBuild(rosters, read, [league]).training())
+        rows = materialize(built.join(affected, "team_part", "left_semi").select(built.columns))
+        gone = affected.join(rows, "team_part", "left_anti").select(
+            *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in TRAINING_COLUMNS],
+            F.lit(False).alias("present"), "team_part")
+        # Checkpointed before writing: the rows depend on the table being overwritten.
+        (materialize(rows.unionByName(gone)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("team_part").parquet(path))
+    marks.write.mode("overwrite").parquet(marks_path)
+    return rows.select(*TRAINING_COLUMNS)

@@ -13,6 +13,7 @@ from kickstat.operators.features import TRAINING_COLUMNS, FeatureBuild
 from kickstat.sources import sinks, tables
 from kickstat.streaming import crawl
 from tests.pages import WEB_PAGES_DDL, fetch, league_page, match_page
+from tests.test_golden import tables as golden_tables
 
 SITEMAP = "<urlset>" + "".join(f"<url><loc>https://x/match/{i}</loc></url>" for i in (500, 501, 502)) + "</urlset>"
 
@@ -118,11 +119,38 @@ def test_training_store_refresh_equals_rebuild(spark, workdir, root):
     d = os.path.join(root, "sf0.001")
     rosters, log = tables.match_rosters(spark, d), tables.team_match_log(spark, d)
     store = os.path.join(workdir, "training")
-    older = rosters.where("match_date < '2020-01-01'")
-    write_training_store(FeatureBuild(older, log.where("date < '2020-01-01'"), ["EPL"]).training(), store)
-    rebuilt = refresh_training_store(spark, store, rosters, log, "EPL")
-    got = sorted(tuple(r) for r in read_training_store(spark, store).collect())
-    assert got == sorted(tuple(r) for r in rebuilt.collect())
+    refresh_training_store(spark, store, rosters.where("match_date < '2020-01-01'"),
+                           log.where("date < '2020-01-01'"), "EPL")
+    refresh_training_store(spark, store, rosters, log, "EPL")
+    rebuilt = FeatureBuild(rosters, log, ["EPL"]).training().select(*TRAINING_COLUMNS)
+    got = sorted(str(r) for r in read_training_store(spark, store).collect())
+    assert got == sorted(str(r) for r in rebuilt.collect())
+    assert refresh_training_store(spark, store, rosters, log, "EPL").isEmpty()
+
+
+def test_training_refresh_leaves_other_teams_alone(spark, workdir):
+    """A load for one pair of teams computes neither teams they never met nor all matches of those they did."""
+    rosters, log = golden_tables(spark)
+    for copy in ("x", "y"):  # more groups of teams that never meet the first
+        renamed = F.concat("team", F.lit(copy))
+        more, more_log = golden_tables(spark)
+        rosters = rosters.unionByName(more.withColumns({"team": renamed, "match_id": F.concat("match_id", F.lit(copy))}))
+        log = log.unionByName(more_log.withColumn("team", renamed))
+    store = os.path.join(workdir, "training")
+
+    def check(rosters, log, teams):
+        written = refresh_training_store(spark, store, rosters, log, "L")
+        assert {r.team for r in written.collect()} == teams
+        rebuilt = FeatureBuild(rosters, log, ["L"]).training().select(*TRAINING_COLUMNS)
+        assert sorted(str(r) for r in read_training_store(spark, store).collect()) == sorted(
+            str(r) for r in rebuilt.collect())
+
+    every = {team + copy for team in "ABC" for copy in ("", "x", "y")}
+    check(rosters.where("match_id <> '6x'"), log, every)
+    check(rosters, log, {"Ax", "Bx", "Cx"})
+    # A side loses its rows: the match of the other, whose own rows stay, has no opponent any more.
+    check(rosters.where("NOT (match_id = '3y' AND team = 'Cy')"), log, {"Ay", "By", "Cy", None})
+    check(rosters.where("team NOT LIKE '%x'"), log, {"Ay", "By", "Cy"})
 
 
 def test_training_store_drops_vanished_teams_and_keeps_empty_names(spark, workdir, root):
@@ -142,7 +170,8 @@ def test_training_store_drops_vanished_teams_and_keeps_empty_names(spark, workdi
 
 
 def test_page_text_is_never_moved_between_tasks(spark, root, capsys):
-    ingest.incremental_match_load(spark, os.path.join(root, "sf0.001")).explain("formatted")
+    d = os.path.join(root, "sf0.001")
+    ingest.new_match_rows(tables.web_pages(spark, d), tables.match_rosters(spark, d)).explain("formatted")
     moved = [node for node in capsys.readouterr().out.split("\n\n") if ") Exchange" in node]
     assert any("rosters#" in node for node in moved)
     assert not any("html#" in node for node in moved)
@@ -205,3 +234,29 @@ def test_all_leagues_hold_the_rows_of_each_league(spark, root):
         alone = features.training_table(spark, folder, league)
         rows = every.where(F.col("league") == league).select(*alone.columns)
         assert rows.exceptAll(alone).isEmpty() and alone.exceptAll(rows).isEmpty()
+
+
+def test_history_and_match_loads_write_their_stores(spark, workdir):
+    """Each load stores its rows and its rejects; years are text when they are read back."""
+    teams = {"1": {"id": "1", "title": "A", "history": [{"date": "2021-08-01 15:00:00", "h_a": "h", "scored": 1}]}}
+    players = [{"id": "9", "player_name": "Ann", "goals": "1"}]
+    league = spark.createDataFrame([fetch(8, "/league/EPL/2021", league_page(teams, players)),
+                                    fetch(9, "/league/EPL/2020", "<html></html>")], WEB_PAGES_DDL)
+    crawl_pages(spark).unionByName(league).write.parquet(f"{workdir}/web_pages.parquet")
+    stored_with_500(spark).write.parquet(f"{workdir}/match_rosters.parquet")
+
+    def stored(name):
+        return spark.read.parquet(f"{workdir}/{name}").collect()
+
+    history = extraction.league_table_refresh(spark, workdir, f"{workdir}/teams").first()
+    assert (history.team, history.year, history.scored) == ("A", "2021", 1)
+    season = extraction.player_season_refresh(spark, workdir, f"{workdir}/players").first()
+    assert (season.player_name, season.year) == ("Ann", "2021")
+    for name in ("teams", "players"):
+        assert len(stored(f"{name}/rows")) == 1
+        assert [(r.page_id, r.reason) for r in stored(f"{name}/rejects")] == [(9, "no_payload")]
+    loaded = ingest.incremental_match_load(spark, workdir, f"{workdir}/load")
+    assert {r.match_id for r in loaded.collect()} == {r.match_id for r in stored("load/matches")} == {"501"}
+    assert {r.page_id for r in stored("load/rejects")} == {3, 5, 9}
+    assert ingest.incremental_match_load(spark, workdir, f"{workdir}/load").isEmpty()
+    assert len(stored("load/matches")) == 2
