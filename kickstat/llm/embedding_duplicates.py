@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by iterative quantisation and multi-index Hamming tables.
 
-A rotation is learned that makes the signs of the rotated vectors good binary codes. Vectors are
-looked up in several tables, each keyed by a part of the code, also with one bit flipped; whoever
-meets and has few differing bits in the whole code is compared by the original vectors.
+A rotation is learned that makes the signs of the rotated vectors good binary codes of 64 bits.
+Vectors are looked up in several tables, each keyed by a part of the code, also with one bit flipped;
+whoever meets and has few differing bits in the whole code is compared by the original vectors.
 """
 
 from __future__ import annotations
@@ -22,71 +22,107 @@ MIN_COSINE = 0.93
 MOST_TRAINING_VECTORS = 10_000
 ROTATION_STEPS = 30
 SEED = 5
-#: Up to so many vectors of one length are all compared; they are too few to fit a rotation on.
-FEW_VECTORS = 500
-MOST_BITS = 64
+BITS = 64
 TABLE_BITS = 13
-#: Most differing bits of a pair that is compared, as a share of the code; unrelated codes have half.
-MOST_DIFFERENT = 0.27
-
-
-def fit_rotation(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Centre and rotation onto at most 64 axes whose signs lose the least of the vectors."""
-    centre = vectors.mean(axis=0)
-    centred = vectors - centre
-    bits = min(MOST_BITS, vectors.shape[1])
-    axes = np.linalg.svd(centred.T @ centred)[0][:, :bits]
-    projected = centred @ axes
-    turn = np.linalg.qr(np.random.default_rng(SEED).normal(size=(bits, bits)))[0]
+#: Most differing bits of a pair that is compared; unrelated codes differ in 32.
+MOST_DIFFERENT = 17
+#: Vectors that a task remembers while it adds up links.
+MOST_KNOWN = 200_000
+
+
+def fit_rotation(vectors: np.ndarray) -> np.ndarray:
+    """Rotation onto 64 axes whose signs lose the least of the vectors.
+
+    It spreads what the vectors have in common over all bits. The vectors aren't centred, as the
+    signs of near copies would be left to chance where most vectors are near copies. Vectors shorter
+    than 64 get further bits from random turns of the learned rotation.
+    """
+    random = np.random.default_rng(SEED)
+    bits = min(BITS, vectors.shape[1])
+    axes = np.linalg.svd(vectors.T @ vectors)[0][:, :bits]
+    projected = vectors @ axes
+
+    def any_turn() -> np.ndarray:
+        return np.linalg.qr(random.normal(size=(bits, bits)))[0]
+
+    turn = any_turn()
     for _ in range(ROTATION_STEPS):
         left, _, right = np.linalg.svd(np.where(projected @ turn >= 0, 1.0, -1.0).T @ projected)
         turn = (left @ right).T
-    return centre, axes @ turn
+    turns = [turn] + [turn @ any_turn() for _ in range(bits, BITS, bits)]
+    return (axes @ np.hstack(turns))[:, :BITS]
 
 
-def _with_codes(vectors: DataFrame, rotations: dict[int, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Add the unit vector's binary code as a long, and the number of its bits."""
+def _with_codes(vectors: DataFrame, rotations: dict[int, np.ndarray]) -> DataFrame:
+    """Add the unit vector's binary code as a long."""
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = np.uint64(1) << np.arange(BITS, dtype=np.uint64)
         for batch in batches:
             lengths = batch.column("length").to_numpy()
-            codes, bits = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int32)
+            codes = np.zeros(len(lengths), np.int64)
             for length in np.unique(lengths):
                 here = lengths == length
-                centre, rotation = rotations[int(length)]
                 units = batch.column("unit").filter(pa.array(here)).flatten().to_numpy()
-                signs = (units.reshape(-1, length) - centre) @ rotation >= 0
-                weights = np.uint64(1) << np.arange(rotation.shape[1], dtype=np.uint64)
+                signs = units.reshape(-1, length) @ rotations[int(length)] >= 0
                 codes[here] = (signs * weights).sum(axis=1, dtype=np.uint64).view(np.int64)
-                bits[here] = rotation.shape[1]
-            yield batch.append_column("code", pa.array(codes)).append_column("bits", pa.array(bits))
+            yield batch.append_column("code", pa.array(codes))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in vectors.dtypes)
-    return vectors.mapInArrow(coded, f"{schema}, code long, bits int")
+    return vectors.mapInArrow(coded, f"{schema}, code long")
+
 
+def _parts(code: Column) -> list[Column]:
+    """The part of a code that each table is keyed by."""
+    return [F.shiftrightunsigned(code, start).bitwiseAND(F.lit((1 << min(TABLE_BITS, BITS - start)) - 1))
+            for start in range(0, BITS, TABLE_BITS)]
 
-def _keys(bits: int, flip: bool) -> Column:
+
+def _keys(flip: bool) -> Column:
     """(table, key) of a code for each table, also with each single bit flipped if asked."""
-    entries = []
-    for table, start in enumerate(range(0, bits, TABLE_BITS)):
-        width = min(TABLE_BITS, bits - start)
-        key = F.shiftrightunsigned("code", start).bitwiseAND(F.lit((1 << width) - 1))
-        entries += [F.struct(F.lit(table).alias("table"), key.bitwiseXOR(F.lit(change)).alias("key"))
-                    for change in [0] + [1 << i for i in range(width)] * flip]
-    return F.inline(F.array(*entries))
+    return F.inline(F.array(*[
+        F.struct(F.lit(table).alias("table"), part.bitwiseXOR(F.lit(change)).alias("key"))
+        for table, part in enumerate(_parts(F.col("code")))
+        for change in [0] + [1 << i for i in range(min(TABLE_BITS, BITS - table * TABLE_BITS))] * flip]))
 
 
-def _dot(a: Column | str, b: Column | str) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links added up within a task: partners by vector, and only links that join unconnected groups.
 
+    Yields (a, b, others): a link if b is set, else the number of partners of a. What a task holds is
+    passed on and forgotten whenever it knows MOST_KNOWN vectors.
+    """
+    above: dict[int, int] = {}
+    others: dict[int, int] = {}
+    kept: list[tuple[int, int]] = []
+
+    def top(node: int) -> int:
+        while (parent := above.setdefault(node, node)) != node:
+            above[node] = node = above[parent]
+        return node
+
+    def passed_on() -> pa.RecordBatch:
+        a = [a for a, _ in kept] + list(others)
+        b = [b for _, b in kept] + [None] * len(others)
+        counts = [0] * len(kept) + list(others.values())
+        for known in (above, others, kept):
+            known.clear()
+        return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in (a, b, counts)],
+                                          ["a", "b", "others"])
+
+    for batch in batches:
+        for a, b, copies_a, copies_b in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            others[a] = others.get(a, 0) + copies_b
+            others[b] = others.get(b, 0) + copies_a
+            if (one := top(a)) != (two := top(b)):
+                above[max(one, two)] = min(one, two)
+                kept.append((a, b))
+        if len(above) >= MOST_KNOWN:
+            yield passed_on()
+    yield passed_on()
 
-def _rotation(distinct: DataFrame, length: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Centre and rotation for the vectors of one length; few vectors all get the same code."""
-    if n > FEW_VECTORS:
-        sample = distinct.where(F.col("length") == length).select("unit").orderBy(
-            F.xxhash64("id")).limit(MOST_TRAINING_VECTORS).collect()
-        if len(sample) > FEW_VECTORS:
-            return fit_rotation(np.array([row.unit for row in sample]))
-    return np.zeros(length), np.zeros((length, 1))
+
+def _dot(a: Column | str, b: Column | str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id",
@@ -98,9 +134,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id",
     reachable by links, itself included) and kept (whether that is its own id). A vector that is
     null, empty, zero or holds null or non-finite numbers links to nothing, as does one without a
     label. Vectors of different lengths don't link; each length is searched on its own. Equal
-    vectors count once in the search. The search is approximate for lengths with many vectors: no
-    link below min_cosine is returned, a few above it may be missed. An empty table gives an empty
-    result.
+    vectors count once in the search. The search is approximate: no link below min_cosine is
+    returned, a few just above it may be missed. An empty table gives an empty result.
     """
     numbers = F.col(vector_column).cast("array<double>")
     rows = vectors.select(F.col(id_column).cast("long").alias("id"),
@@ -108,41 +143,42 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id",
     is_number = F.forall("vector", lambda x: F.abs(x) < float("inf"))
     usable = rows.where(F.col("label").isNotNull() & F.coalesce(is_number, F.lit(False))).withColumn(
         "norm", F.sqrt(_dot("vector", "vector"))).where("norm > 0 AND norm < double('inf')")
-    sizes = usable.groupBy(F.size("vector").alias("length")).count().collect()
+    lengths = [row.length for row in usable.select(F.size("vector").alias("length")).distinct().collect()]
     alone = rows.select("id", F.lit(0).cast("long").alias("n_links"),
                         F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    if not sizes:
+    if not lengths:
         return alone.withColumnRenamed("id", id_column)
     distinct = usable.groupBy("label", "vector", "norm").agg(
         F.min("id").alias("id"), F.count("*").alias("copies")).withColumn(
         "unit", F.transform("vector", lambda x: x / F.col("norm"))).withColumn(
         "length", F.size("vector"))
 
-    rotations = {length: _rotation(distinct, length, n) for length, n in sizes}
+    rotations = {}
+    for length in lengths:
+        sample = distinct.where(F.col("length") == length).select("unit").orderBy(
+            F.xxhash64("id")).limit(MOST_TRAINING_VECTORS).collect()
+        rotations[length] = fit_rotation(np.array([row.unit for row in sample]))
     codes = _with_codes(distinct, rotations).checkpoint()
 
-    most_bits = max(rotation.shape[1] for _, rotation in rotations.values())
-    has_table = F.col("table") * TABLE_BITS < F.col("bits")
-    own = codes.select(F.col("id").alias("a"), "label", "length", "bits", F.col("code").alias("code_a"),
-                       _keys(most_bits, True)).where(has_table)
-    other = codes.select(F.col("id").alias("b"), "label", "length", "bits", F.col("code").alias("code_b"),
-                         _keys(most_bits, False)).where(has_table).drop("bits")
-    differing = F.bit_count(F.col("code_a").bitwiseXOR(F.col("code_b")))
+    own = codes.select(F.col("id").alias("a"), "label", "length", F.col("code").alias("code_a"), _keys(True))
+    other = codes.select(F.col("id").alias("b"), "label", "length", F.col("code").alias("code_b"), _keys(False))
+    differing = F.col("code_a").bitwiseXOR(F.col("code_b"))
+    # A pair that meets in several tables counts in the first of them.
+    first_table = F.array_position(F.array(*[F.bit_count(part) <= 1 for part in _parts(differing)]), True) - 1
     pairs = own.join(other, ["label", "length", "table", "key"]).where(
-        (F.col("a") < F.col("b")) & (differing <= MOST_DIFFERENT * F.col("bits"))).select(
-        "a", "b").distinct()
-    links = (
+        (F.col("a") < F.col("b")) & (F.bit_count(differing) <= MOST_DIFFERENT)
+        & (F.col("table") == first_table)).select("a", "b")
+    found = (
         pairs.join(codes.select(F.col("id").alias("a"), F.col("unit").alias("unit_a"),
                                 F.col("copies").alias("copies_a")), "a")
         .join(codes.select(F.col("id").alias("b"), F.col("unit").alias("unit_b"),
                            F.col("copies").alias("copies_b")), "b")
         .where(_dot("unit_a", "unit_b") >= min_cosine)
-        .select("a", "b", "copies_a", "copies_b").checkpoint()
+        .select("a", "b", "copies_a", "copies_b")
+        .mapInArrow(_tally, "a long, b long, others long").checkpoint()
     )
-    partners = links.select(F.inline(F.array(
-        F.struct(F.col("a").alias("first_id"), F.col("copies_b").alias("others")),
-        F.struct(F.col("b").alias("first_id"), F.col("copies_a").alias("others"))))).groupBy(
-        "first_id").agg(F.sum("others").alias("others"))
+    links = found.where("b IS NOT NULL")
+    partners = found.where("b IS NULL").groupBy(F.col("a").alias("first_id")).agg(F.sum("others").alias("others"))
     merged = components(links).withColumnRenamed("node", "first_id")
     first = codes.select("label", "vector", F.col("id").alias("first_id"), "copies")
     return (

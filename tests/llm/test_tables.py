@@ -20,9 +20,7 @@ def test_components_of_a_long_path(spark):
     assert found == {**dict.fromkeys(range(1, 41), 1), 80: 80, 90: 80}
 
 
-@pytest.mark.parametrize("few", [0, embedding_duplicates.FEW_VECTORS])
-def test_vectors_equal_brute_force(spark, monkeypatch, few):
-    monkeypatch.setattr(embedding_duplicates, "FEW_VECTORS", few)
+def test_vectors_equal_brute_force(spark):
     random = np.random.default_rng(1)
     base = random.normal(size=(150, 16))
     near = base[:60] + random.normal(size=(60, 16)) * 0.1
@@ -42,9 +40,29 @@ def test_vectors_equal_brute_force(spark, monkeypatch, few):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(211, 216))
 
 
-@pytest.mark.parametrize("few", [20, embedding_duplicates.FEW_VECTORS])
-def test_vectors_of_each_length_are_searched(spark, monkeypatch, few):
-    monkeypatch.setattr(embedding_duplicates, "FEW_VECTORS", few)
+def test_links_close_to_the_least_cosine_are_found(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "MOST_KNOWN", 50)
+    random = np.random.default_rng(3)
+    vectors = {}
+    for length in (1, 2, 3, 8, 64, 100):
+        base = random.normal(size=(300, length))
+        base /= np.linalg.norm(base, axis=1, keepdims=True)
+        aside = random.normal(size=base.shape)
+        aside -= (aside * base).sum(axis=1, keepdims=True) * base
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+        cosine = random.uniform(0.92, 0.96, size=(300, 1))
+        vectors[length] = np.concatenate([base, cosine * base + np.sqrt(1 - cosine ** 2) * aside])
+    found = near_duplicate_vectors(spark.createDataFrame(
+        [(length * 1000 + i, v, 1) for length in vectors for i, v in enumerate(vectors[length].tolist())],
+        "vec_id long, embedding array<double>, label int")).toPandas().sort_values("vec_id")
+    for length, rows in vectors.items():
+        units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+        counts = found.n_links[found.vec_id // 1000 == length].to_numpy()
+        assert (counts <= (units @ units.T >= 0.93 - 1e-12).sum(axis=1) - 1).all()
+        assert counts.sum() >= 0.9 * ((units @ units.T >= 0.93 + 1e-12).sum() - len(units)) > 0
+
+
+def test_vectors_of_each_length_are_searched(spark):
     random = np.random.default_rng(2)
     vectors = []
     for length, n in ((16, 100), (70, 60), (24, 1), (90, 0)):
