@@ -3,6 +3,8 @@
 Every k-gram of a text that equals a k-gram of a template votes for the difference of the two
 positions, the diagonal. A template quoted in full puts all its votes on one diagonal; an inserted
 or dropped word moves the rest to a diagonal close by, so neighbouring diagonals count together.
+Notices of related licenses differ in a word or two. Where several are found at one place, only the
+one that is quoted most fully counts.
 """
 
 from __future__ import annotations
@@ -26,6 +28,16 @@ PHRASES = [
     ("cc-by-nc", "CC BY-NC"),
 ]
 
+_GNU = [("gpl", "General"), ("lgpl", "Lesser General"), ("agpl", "Affero General")]
+_CREATIVE_COMMONS = [
+    ("cc-by", "BY", "Attribution"),
+    ("cc-by-sa", "BY-SA", "Attribution-ShareAlike"),
+    ("cc-by-nd", "BY-ND", "Attribution-NoDerivatives"),
+    ("cc-by-nc", "BY-NC", "Attribution-NonCommercial"),
+    ("cc-by-nc-sa", "BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nc-nd", "BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]
+
 #: Usual notices, found even if a few words differ.
 NOTICES = [
     ("mit", "Released under the MIT License."),
@@ -33,13 +45,15 @@ NOTICES = [
             "software and associated documentation files, to deal in the Software without "
             "restriction"),
     ("apache-2", "Licensed under the Apache License, Version 2.0."),
-    ("gpl", "This work is licensed under the GNU General Public License"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    *[(label, f"This work is licensed under the GNU {name} Public License") for label, name in _GNU],
+    *[(label, "you can redistribute it and/or modify it under the terms of the GNU "
+              f"{name} Public License as published by the Free Software Foundation") for label, name in _GNU],
+    *[(label, f"Licensed under CC {short} 4.0.") for label, short, _ in _CREATIVE_COMMONS],
+    *[(label, f"This work is licensed under a Creative Commons {name} 4.0 International License")
+      for label, _, name in _CREATIVE_COMMONS],
 ]
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -106,8 +120,10 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
              F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n_found"))
         .withColumn("share", F.col("n_found") / F.col("n_grams"))
     )
+    same_place = Window.partitionBy("id", "is_phrase").orderBy("start").rangeBetween(-MERGE_WORDS, MERGE_WORDS)
+    spans = spans.withColumn("is_fullest", F.col("share") == F.max("share").over(same_place))
     is_base = F.col("is_phrase") & (F.col("share") == 1)
-    is_found = is_base | (~F.col("is_phrase") & (F.col("share") >= LEAST_SHARE))
+    is_found = is_base | (~F.col("is_phrase") & F.col("is_fullest") & (F.col("share") >= LEAST_SHARE))
     found = spans.where(is_found | ~F.col("is_phrase")).groupBy("id").agg(
         F.count_if(is_base).alias("n_base"),
         F.min(F.when(is_base, F.col("start"))).cast("long").alias("first_word"),

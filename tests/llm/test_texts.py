@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -133,6 +134,44 @@ def test_licenses_by_place(docs):
     assert (found[5].n_words, found[5].n_base, found[5].labels, found[5].score) == (0, 0, "", 0)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_license_phrases_equal_a_search_word_by_word(spark, seed):
+    draw = random.Random(seed)
+    words = "under the MIT license Apache version 2 CC by-NC cc BY NC été".split()
+    texts = [draw.choice([" ", ", ", "\n"]).join(draw.choices(words, k=draw.randrange(400))) for _ in range(60)]
+    texts += [" ".join(["under the MIT license"] * 3000), "license, version 2 CC"]
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    phrases = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
+    for r in found.collect():
+        known = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", texts[r.doc_id].lower())
+        places = [(i, label) for i in range(len(known)) for label, phrase in phrases.items()
+                  if known[i : i + len(phrase.split())] == phrase.split()]
+        assert (r.n_words, r.n_base) == (len(known), len(places))
+        assert r.base_labels == ",".join(sorted({label for _, label in places}))
+        assert (r.first_word, r.last_word) == ((places[0][0], places[-1][0]) if places else (None, None))
+
+
+def test_related_licenses_are_told_apart(spark):
+    # Notices made up for the test, some with words left out or added.
+    notices = {
+        "cc-by": "this work is licensed under a Creative Commons Attribution 4.0 International License",
+        "cc-by-sa": "Work licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        "cc-by-nc": "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "cc-by-nc-nd": "All this is licensed under CC BY-NC-ND 4.0",
+        "cc-by-nd": "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "gpl": "This work is licensed under the GNU General Public License, version 3",
+        "lgpl": "This library is licensed under the GNU Lesser General Public License",
+        "agpl": "You can redistribute it and modify it under the terms of the GNU Affero General Public License "
+                "as published by the Free Software Foundation",
+    }
+    rows = [(i, f"Some words before. {text}. Some after.") for i, text in enumerate(notices.values())]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
+    labels = {r.doc_id: r.labels for r in found.collect()}
+    expected = dict(enumerate(notices))
+    expected[3] = "cc-by-nc,cc-by-nc-nd"  # its words hold the phrase "CC BY-NC" too
+    assert labels == expected
+
+
 def test_shards_are_even_and_gapless(docs):
     rows = sharding.shard_by_bytes(docs, shards=3).select("document.doc_id", "size", "shard", "slot")
     rows = rows.collect()
