@@ -102,6 +102,10 @@ def test_stream_load_equals_batch_and_survives_restart(spark, workdir):
     crawl.run_match_load_stream(spark, source, store, state, ckpt, files_per_batch=1)
     crawl.run_match_load_stream(spark, source, store, state, ckpt, files_per_batch=1)
     assert sorted(r.match_id for r in spark.read.parquet(store).collect()) == first + ["502", "502"]
+    # Pages wait only until their match is stored, so later batches don't read them again.
+    waiting = {int(batch): spark.read.parquet(os.path.join(state, "match_pages", batch)).count()
+               for batch in os.listdir(os.path.join(state, "match_pages"))}
+    assert waiting[1] >= 2 and waiting[2] == waiting[3] == 0
 
 
 def test_fetch_counts_stream_counts_late_fetches(spark, workdir):
