@@ -9,6 +9,9 @@ method then moves m and v by what the groups report together, which are five num
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -33,21 +36,35 @@ def _limited(step: np.ndarray) -> np.ndarray:
     return step * min(1.0, LONGEST_STEP / max(np.abs(step).max(), TOLERANCE))
 
 
-class Group:
-    """The teams of one group with their goals, given m and v.
+def team_places(pairs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The teams in order, and the places of each row's home and away team among them."""
+    teams, places = np.unique(np.r_[pairs["home"], pairs["away"]].astype(object), return_inverse=True)
+    return teams, *places.reshape(2, -1)
+
 
-    goals[0, i, j] are those of team i at home against j, goals[1, i, j] those of i away at j.
+class Goals:
+    """Goals and matches between the teams of a group.
+
+    scored[0, i, j] are the goals of team i at home against j, scored[1, i, j] those of i away at j.
     """
 
-    def __init__(self, pairs: pd.DataFrame):
-        self.teams, places = np.unique(np.r_[pairs["home"], pairs["away"]].astype(object), return_inverse=True)
-        home, away = places.reshape(2, -1)
-        n = len(self.teams)
-        self.goals, self.played = np.zeros((2, n, n)), np.zeros((2, n, n))
-        self.goals[0, home, away], self.goals[1, away, home] = pairs["home_goals"], pairs["away_goals"]
-        self.played[0, home, away] = self.played[1, away, home] = pairs["matches"]
-        self.m, self.v = float(pairs["m"].iloc[0]), float(pairs["v"].iloc[0])
-        self.strengths = np.zeros(2 * n)  # all a, then all d
+    def __init__(self, teams: int):
+        self.scored, self.played = np.zeros((2, 2, teams, teams))
+
+    def add(self, home: np.ndarray, away: np.ndarray, pairs: pd.DataFrame) -> None:
+        np.add.at(self.scored[0], (home, away), pairs["home_goals"])
+        np.add.at(self.scored[1], (away, home), pairs["away_goals"])
+        np.add.at(self.played[0], (home, away), pairs["matches"])
+        np.add.at(self.played[1], (away, home), pairs["matches"])
+
+
+class Group:
+    """The strengths of a group of teams, given m and v; the search begins at ``start``."""
+
+    def __init__(self, goals: Goals, m: float, v: float, start: np.ndarray | None = None):
+        self.goals, self.played, self.m, self.v = goals.scored, goals.played, m, v
+        n = self.goals.shape[1]
+        self.strengths = np.zeros(2 * n) if start is None else start.copy()  # all a, then all d
         for _ in range(MOST_STEPS):
             expected, curvature = self._expected()
             missed = (self.goals - expected).sum(axis=0)
@@ -58,11 +75,16 @@ class Group:
                 return
         raise RuntimeError("the strengths of a group of teams were not found")
 
-    def _expected(self) -> tuple[np.ndarray, np.ndarray]:
-        """Expected goals, and the negative second derivatives by the strengths."""
+    def rates(self) -> tuple[np.ndarray, np.ndarray]:
+        """Goals expected in a match of team i (row) at home to team j: those of i, and those of j."""
         attack, defence = np.split(self.strengths, 2)
         rate = np.exp(self.m + attack[:, None] + defence)
-        expected = self.played * np.stack([rate * np.exp(self.v), rate])
+        return rate * np.exp(self.v), rate.T
+
+    def _expected(self) -> tuple[np.ndarray, np.ndarray]:
+        """Expected goals, and the negative second derivatives by the strengths."""
+        home, away = self.rates()
+        expected = self.played * np.stack([home, away.T])
         both = expected.sum(axis=0)
         return expected, np.block([[np.diag(both.sum(axis=1)), both],
                                    [both.T, np.diag(both.sum(axis=0))]]) + np.eye(len(self.strengths))
@@ -78,16 +100,24 @@ class Group:
         return missed.sum(), missed[0], seen[0, 0], seen[0, 1], seen[1, 1]
 
 
+def season_group(pairs: pd.DataFrame) -> tuple[np.ndarray, Group]:
+    """Teams and strengths of one group of a season, whose rows carry m and v."""
+    teams, home, away = team_places(pairs)
+    goals = Goals(len(teams))
+    goals.add(home, away, pairs)
+    return teams, Group(goals, *pairs.loc[pairs.index[0], ["m", "v"]].astype(float))
+
+
 def _report(pairs: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame([(*pairs.loc[pairs.index[0], SEASON], *Group(pairs).report())])
+    return pd.DataFrame([(*pairs.loc[pairs.index[0], SEASON], *season_group(pairs)[1].report())])
 
 
 def _teams(pairs: pd.DataFrame) -> pd.DataFrame:
-    group = Group(pairs)
+    teams, group = season_group(pairs)
     attack, defence = np.exp(np.split(group.strengths, 2))
     played = group.played.sum(axis=(0, 2)).astype(int)
     return pd.DataFrame({"league": pairs["league"].iloc[0], "season": pairs["season"].iloc[0],
-                         "team": group.teams, "matches": played, "attack": attack, "defence": defence,
+                         "team": teams, "matches": played, "attack": attack, "defence": defence,
                          "home_advantage": np.exp(group.v)})
 
 
@@ -111,32 +141,57 @@ def with_groups(pairs: DataFrame) -> DataFrame:
             return pairs.join(names.withColumnRenamed("team", "home"), [*SEASON, "home"])
 
 
-def team_strengths(results: DataFrame) -> DataFrame:
-    """Per league, season and team: matches, attack, defence and the season's home advantage.
+def first_levels(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """m and v to begin with, from summed matches and goals; keys without home or away goals have none."""
+    return totals.where("home_goals > 0 AND away_goals > 0").select(
+        *keys, F.log(F.col("away_goals") / F.col("matches")).alias("m"),
+        F.log(F.col("home_goals") / F.col("away_goals")).alias("v"))
+
+
+def settled_levels(level: DataFrame, keys: list[str], reports: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Move m and v of each key by Newton steps until they settle.
 
-    A season whose home or away goals total 0 or less has no solution and gives no rows. An empty
-    table gives an empty result. One row per pair of teams and season is all that is moved; a group is
-    as large as one competition, however many competitions a league name covers.
+    ``reports`` gives what every group of teams reports at the levels handed to it. Each key stops on
+    its own, so its levels don't depend on other keys.
     """
-    pairs = materialize(with_groups(paired_matches(results).groupBy(*SEASON, "home", "away").agg(
-        F.count("*").alias("matches"), F.sum("home_goals").alias("home_goals"),
-        F.sum("away_goals").alias("away_goals"))))
-    goals = pairs.groupBy(*SEASON).agg(*[F.sum(c).alias(c) for c in ("matches", "home_goals", "away_goals")])
-    level = materialize(goals.where("home_goals > 0 AND away_goals > 0").select(
-        *SEASON, F.log(F.col("away_goals") / F.col("matches")).alias("m"),
-        F.log(F.col("home_goals") / F.col("away_goals")).alias("v")))
+    level, settled = materialize(level), []
     for _ in range(MOST_STEPS):
-        reports = pairs.join(level, SEASON).groupBy(*SEASON, "group").applyInPandas(_report, _REPORT)
-        total = reports.groupBy(*SEASON).agg(*[F.sum(c).alias(c) for c in ("gm", "gv", "hmm", "hmv", "hvv")])
+        total = reports(level).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("gm", "gv", "hmm", "hmv", "hvv")])
         size = F.col("hmm") * F.col("hvv") - F.col("hmv") ** 2
         dm = (F.col("hvv") * F.col("gm") - F.col("hmv") * F.col("gv")) / size
         dv = (F.col("hmm") * F.col("gv") - F.col("hmv") * F.col("gm")) / size
-        moved = materialize(level.join(total, SEASON).withColumns({"dm": dm, "dv": dv}).withColumn(
+        moved = materialize(level.join(total, keys).withColumns({"dm": dm, "dv": dv}).withColumn(
             "share", F.least(F.lit(1.0), LONGEST_STEP / F.greatest(F.abs("dm"), F.abs("dv"), F.lit(TOLERANCE)))).select(
-            *SEASON, (F.col("m") + F.col("share") * F.col("dm")).alias("m"),
+            *keys, (F.col("m") + F.col("share") * F.col("dm")).alias("m"),
             (F.col("v") + F.col("share") * F.col("dv")).alias("v"),
-            F.greatest(F.abs("dm"), F.abs("dv")).alias("step")))
-        level = moved.drop("step")
-        if moved.where(F.col("step") > TOLERANCE * 100).isEmpty():
-            return pairs.join(level, SEASON).groupBy(*SEASON, "group").applyInPandas(_teams, _TEAMS)
-    raise RuntimeError("the goal levels of a season were not found")
+            (F.greatest(F.abs("dm"), F.abs("dv")) > TOLERANCE * 100).alias("moving")))
+        settled.append(moved.where("NOT moving").drop("moving"))
+        level = moved.where("moving").drop("moving")
+        if level.isEmpty():
+            return reduce(DataFrame.unionAll, settled)
+    raise RuntimeError("the goal levels were not found")
+
+
+def season_pairs(results: DataFrame) -> DataFrame:
+    """Per season and pair of home and away team: matches, results and goals, with group, m and v.
+
+    A season whose home or away goals total 0 or less has no solution and gives no rows. One row per
+    pair of teams and season is all that is moved; a group is as large as one competition, however
+    many competitions a league name covers.
+    """
+    pairs = materialize(with_groups(paired_matches(results).groupBy(*SEASON, "home", "away").agg(
+        F.count("*").alias("matches"), F.sum("home_goals").alias("home_goals"),
+        F.sum("away_goals").alias("away_goals"), F.count_if(F.col("home_goals") > F.col("away_goals")).alias("home_wins"),
+        F.count_if(F.col("home_goals") == F.col("away_goals")).alias("draws"))))
+    totals = pairs.groupBy(*SEASON).agg(*[F.sum(c).alias(c) for c in ("matches", "home_goals", "away_goals")])
+    return pairs.join(settled_levels(
+        first_levels(totals, SEASON), SEASON,
+        lambda level: pairs.join(level, SEASON).groupBy(*SEASON, "group").applyInPandas(_report, _REPORT)), SEASON)
+
+
+def team_strengths(results: DataFrame) -> DataFrame:
+    """Per league, season and team: matches, attack, defence and the season's home advantage.
+
+    Seasons without a solution give no rows, and an empty table gives an empty result.
+    """
+    return season_pairs(results).groupBy(*SEASON, "group").applyInPandas(_teams, _TEAMS)
