@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstat.operators.reports import paired_matches
-from kickstat.operators.strengths import (SEASON, Goals, Group, first_levels, season_group, season_pairs,
-                                          settled_levels, team_places, with_groups)
+from kickstat.operators.strengths import (SEASON, Goals, Group, by_group, dealt, first_levels, season_group,
+                                          season_pairs, settled_levels, team_places, with_groups)
 from kickstat.session import materialize
 
 SEED = 42
@@ -90,15 +90,16 @@ def match_outcome_odds(results: DataFrame) -> DataFrame:
     totals = rows.groupBy(*WEEK).agg(*[F.sum(c).alias(c) for c in sums]).select(
         *WEEK, *[F.sum(c).over(past).alias(c) for c in sums])
 
-    def by_group(level: DataFrame, task, schema: str) -> DataFrame:
+    def follow(level: DataFrame, task: Callable, schema: str) -> DataFrame:
         # Fresh aliases: both sides come from the same rows, and the cogroup needs distinct columns.
         levels = level.join(groups, "league").select(*[F.col(c).alias(c) for c in (*WEEK, "group", "m", "v")])
         open_rows = rows.join(level, "league", "left_semi")
-        return open_rows.groupBy("league", "group").cogroup(levels.groupBy("league", "group")).applyInPandas(task, schema)
+        return (dealt(open_rows, "league", "group").groupBy("league", "group")
+                .cogroup(levels.groupBy("league", "group")).applyInPandas(task, schema))
 
     level = materialize(settled_levels(first_levels(totals, WEEK), WEEK,
-                                       lambda level: by_group(level, _report, _WEEK_REPORT)))
-    return matches.join(by_group(level, _odds, _ODDS), [*WEEK, "home", "away"], "left").select(
+                                       lambda level: follow(level, _report, _WEEK_REPORT)))
+    return matches.join(follow(level, _odds, _ODDS), [*WEEK, "home", "away"], "left").select(
         "match_id", "match_date", "league", "home", "away", "home_expected", "away_expected",
         "home_win", "draw", "away_win", "result")
 
@@ -160,5 +161,4 @@ def season_projection(results: DataFrame) -> DataFrame:
     """
     matches = materialize(paired_matches(results))
     latest = matches.groupBy("league").agg(F.max("season").alias("season"))
-    return season_pairs(matches.join(latest, SEASON, "left_semi")).groupBy(*SEASON, "group").applyInPandas(
-        _project, _PROJECTION)
+    return by_group(season_pairs(matches.join(latest, SEASON, "left_semi"))).applyInPandas(_project, _PROJECTION)

@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kickstat.operators.reports import paired_matches
@@ -141,6 +141,11 @@ def with_groups(pairs: DataFrame) -> DataFrame:
             return pairs.join(names.withColumnRenamed("team", "home"), [*SEASON, "home"])
 
 
+def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal groups to a fixed number of tasks. Their rows are few but slow, and Spark would join them into one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def first_levels(totals: DataFrame, keys: list[str]) -> DataFrame:
     """m and v to begin with, from summed matches and goals; keys without home or away goals have none."""
     return totals.where("home_goals > 0 AND away_goals > 0").select(
@@ -172,6 +177,10 @@ def settled_levels(level: DataFrame, keys: list[str], reports: Callable[[DataFra
     raise RuntimeError("the goal levels were not found")
 
 
+def by_group(pairs: DataFrame) -> GroupedData:
+    return dealt(pairs, *SEASON, "group").groupBy(*SEASON, "group")
+
+
 def season_pairs(results: DataFrame) -> DataFrame:
     """Per season and pair of home and away team: matches, results and goals, with group, m and v.
 
@@ -186,7 +195,7 @@ def season_pairs(results: DataFrame) -> DataFrame:
     totals = pairs.groupBy(*SEASON).agg(*[F.sum(c).alias(c) for c in ("matches", "home_goals", "away_goals")])
     return pairs.join(settled_levels(
         first_levels(totals, SEASON), SEASON,
-        lambda level: pairs.join(level, SEASON).groupBy(*SEASON, "group").applyInPandas(_report, _REPORT)), SEASON)
+        lambda level: by_group(pairs.join(level, SEASON)).applyInPandas(_report, _REPORT)), SEASON)
 
 
 def team_strengths(results: DataFrame) -> DataFrame:
@@ -194,4 +203,4 @@ def team_strengths(results: DataFrame) -> DataFrame:
 
     Seasons without a solution give no rows, and an empty table gives an empty result.
     """
-    return season_pairs(results).groupBy(*SEASON, "group").applyInPandas(_teams, _TEAMS)
+    return by_group(season_pairs(results)).applyInPandas(_teams, _TEAMS)
