@@ -3,11 +3,11 @@
 MLlib has no exact k-NN, and its LSH is approximate and has no Manhattan
 metric, so the search is built from DataFrame operations:
 
-1. both sides are hashed into blocks of at most ``block_rows`` rows;
+1. both sides are hashed into blocks, those of the training rows being the larger ones;
 2. each query block is paired with each training block by replicating rows
    with ``explode`` (no join, no pairs of rows are materialised);
-3. a cogrouped pandas kernel computes the block's distance matrix with numpy
-   and emits only each query's local top-k;
+3. a cogrouped pandas kernel rules out most pairs of the two blocks by rough
+   distances, computes those of the rest exactly and emits each query's local top-k;
 4. a window keeps the global top-k per query from the per-block candidates.
 
 Distances are rounded to 9 decimals and ties go to the smaller training key,
@@ -26,11 +26,75 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BLOCK_ROWS = 4096
-# Bytes of the largest temporary array: differences of a few queries to a whole block.
-CHUNK_BYTES = 64 << 20
+BLOCK_ROWS = 16_384
+#: Training rows of a block for each of its queries: every block gives out k rows per query, so few should do.
+TRAIN_SHARE = 8
+#: Few queries are still split into blocks of at least so many rows, up to so many blocks.
+SMALL_BLOCK_ROWS = 1024
+SMALL_BLOCKS = 24
+#: Rough distances computed at a time, which should stay in a processor's cache.
+ROUGH_CELLS = 1 << 20
+#: Pairs whose exact distances are computed at a time.
+EXACT_PAIRS = 1 << 18
 DECIMALS = 9
-_EXCLUDED = np.iinfo(np.int64).max
+
+
+def _rough(asked: np.ndarray, known: np.ndarray, p: int):
+    """A function of a slice of ``asked`` that gives rough distances to all ``known``, and twice their error.
+
+    For p = 2 they are squared and lack the square of the asked vector, which is the same for all ``known``.
+    """
+    kind = np.float64 if p == 2 else np.float32
+
+    def longest(vectors: np.ndarray) -> float:
+        lengths = np.sqrt((vectors * vectors).sum(axis=1)) if p == 2 else np.abs(vectors).sum(axis=1)
+        return float(lengths[np.isfinite(lengths)].max(initial=0))
+
+    reach = longest(asked) + longest(known)
+    error = 4 * (known.shape[1] + 4) * float(np.finfo(kind).eps)
+    tie = 2 * 10.0 ** -DECIMALS  # distances this close may be equal once they are rounded
+    if p == 2:
+        left = np.column_stack([-2 * asked, np.ones(len(asked))])
+        right = np.ascontiguousarray(np.column_stack([known, (known * known).sum(axis=1)]).T)
+        return lambda part: left[part] @ right, error * reach ** 2 + tie * (2 * reach + tie)
+    left, columns = asked.astype(kind), np.ascontiguousarray(known.T, dtype=kind)
+
+    def sums(part: slice) -> np.ndarray:
+        total = np.zeros((len(left[part]), len(known)), dtype=kind)
+        step = np.empty_like(total)
+        for values, column in zip(left[part].T, columns):
+            np.subtract(values[:, None], column, out=step)
+            np.abs(step, out=step)
+            total += step
+        return total
+
+    return sums, error * reach + tie
+
+
+def nearest(asked: np.ndarray, known: np.ndarray, rank: np.ndarray, k: int, p: int) -> tuple[np.ndarray, ...]:
+    """(place in asked, place in known, distance) of the k nearest ``known``, by rounded distance, then rank."""
+    k, found = min(k, len(known)), []
+    with np.errstate(over="ignore", invalid="ignore"):
+        rough, slack = _rough(asked, known, p)
+        width = max(1, len(known) // (32 * k))
+        whole = len(known) // width * width
+        for start in range(0, len(asked), step := max(1, ROUGH_CELLS // len(known))):
+            cells = rough(slice(start, start + step))
+            # The k smallest minima belong to k vectors, so no nearer one lies above the last of them.
+            least = cells[:, :whole].reshape(len(cells), width, -1).min(axis=1)
+            limit = np.partition(least, k - 1, axis=1)[:, k - 1 : k] + slack
+            # What can't be compared is kept.
+            row, place = np.divmod(np.flatnonzero(~(cells > limit)), len(known))
+            distance = np.empty(len(row))
+            for first in range(0, len(row), EXACT_PAIRS):
+                part = slice(first, first + EXACT_PAIRS)
+                apart = asked[start + row[part]] - known[place[part]]
+                distance[part] = np.sqrt((apart * apart).sum(axis=1)) if p == 2 else np.abs(apart).sum(axis=1)
+            distance = np.round(distance, DECIMALS)
+            order = np.lexsort((rank[place], distance, row))
+            order = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
+            found.append((start + row[order], place[order], distance[order]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _kernel(key_cols: list[str], k: int, powers: list[int], use_folds: bool):
@@ -43,48 +107,28 @@ def _kernel(key_cols: list[str], k: int, powers: list[int], use_folds: bool):
             return pd.DataFrame({c: [] for c in out_cols})
         xq = np.stack(q["features"].to_numpy()).astype(np.float64)
         xt = np.stack(t["features"].to_numpy()).astype(np.float64)
-        nt = len(t)
-        order = t.sort_values(key_cols, kind="mergesort").index
-        rank = np.empty(nt, dtype=np.int64)
-        rank[t.index.get_indexer(order)] = np.arange(nt)
-        q_fold = q["fold"].to_numpy() if use_folds else None
-        t_fold = t["fold"].to_numpy() if use_folds else None
-        labels = t["label"].to_numpy()
-        chunk = max(1, CHUNK_BYTES // max(1, xt.nbytes))
+        rank = np.empty(len(t), dtype=np.int64)
+        rank[t.reset_index(drop=True).sort_values(key_cols, kind="mergesort").index] = np.arange(len(t))
+        labels = t["label"].to_numpy().astype(np.float64)
+        # Queries of a fold see the training rows of the others.
+        sides = [(np.arange(len(q)), np.arange(len(t)))]
+        if use_folds:
+            q_fold, t_fold = q["fold"].to_numpy(), t["fold"].to_numpy()
+            sides = [(np.flatnonzero(q_fold == fold), np.flatnonzero(t_fold != fold)) for fold in np.unique(q_fold)]
         frames = []
         for p in powers:
-            for start in range(0, len(q), chunk):
-                stop = min(start + chunk, len(q))
-                diff = xq[start:stop, None, :] - xt[None, :, :]
-                if p == 2:
-                    dist = np.sqrt(np.sum(diff * diff, axis=2))
-                else:
-                    dist = np.sum(np.abs(diff), axis=2)
-                dist = np.round(dist, DECIMALS)
-                scaled = np.rint(dist * 10.0 ** DECIMALS)
-                if scaled.size and scaled.max() * nt < 2.0 ** 62:
-                    comp = scaled.astype(np.int64) * nt + rank[None, :]
-                else:
-                    # Distances too large for one integer key: order by distance, then rank.
-                    comp = np.argsort(np.lexsort((np.broadcast_to(rank, dist.shape), dist), axis=1),
-                                      axis=1).astype(np.int64)
-                if use_folds:
-                    comp = np.where(t_fold[None, :] == q_fold[start:stop, None], _EXCLUDED, comp)
-                kk = min(k, nt)
-                part = np.argpartition(comp, kk - 1, axis=1)[:, :kk]
-                part_comp = np.take_along_axis(comp, part, axis=1)
-                ordered = np.take_along_axis(part, np.argsort(part_comp, axis=1), axis=1)
-                picked_comp = np.take_along_axis(comp, ordered, axis=1)
-                rows_i, cols_i = np.nonzero(picked_comp != _EXCLUDED)
-                qi = rows_i + start
-                ti = ordered[rows_i, cols_i]
+            for asked, known in sides:
+                if not len(known):
+                    continue
+                qi, ti, distance = nearest(xq[asked], xt[known], rank[known], k, p)
+                qi, ti = asked[qi], known[ti]
                 frame = {"p": np.full(len(qi), p, dtype=np.int32)}
                 for c in key_cols:
                     frame[f"q_{c}"] = q[c].to_numpy()[qi]
                 for c in key_cols:
                     frame[f"nb_{c}"] = t[c].to_numpy()[ti]
-                frame["distance"] = dist[rows_i, ti]
-                frame["nb_label"] = labels[ti].astype(np.float64)
+                frame["distance"] = distance
+                frame["nb_label"] = labels[ti]
                 if use_folds:
                     frame["q_fold"] = q_fold[qi]
                 frames.append(pd.DataFrame(frame))
@@ -114,8 +158,9 @@ def neighbours(queries: DataFrame, train: DataFrame, key_cols: list[str], featur
     t_cols = q_cols + [F.col(label_col).cast("double").alias("label")]
     q = queries.select(*q_cols)
     t = train.select(*t_cols)
-    qb = _blocks(q.count(), block_rows)
-    tb = _blocks(t.count(), block_rows)
+    asked = q.count()
+    qb = max(_blocks(asked, block_rows), min(_blocks(asked, SMALL_BLOCK_ROWS), SMALL_BLOCKS))
+    tb = _blocks(t.count(), TRAIN_SHARE * block_rows)
     key_hash = F.hash(*[F.col(c) for c in key_cols])
     q = (q.withColumn("qb", F.pmod(key_hash, F.lit(qb)))
          .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(tb - 1)))))
@@ -128,6 +173,8 @@ def neighbours(queries: DataFrame, train: DataFrame, key_cols: list[str], featur
     fields += [T.StructField("distance", T.DoubleType()), T.StructField("nb_label", T.DoubleType())]
     if use_folds:
         fields.append(T.StructField("q_fold", T.IntegerType()))
+    # A number of partitions of their own, as Spark would put small rows with much work into few tasks.
+    q, t = (side.repartition(qb * tb, "qb", "tb") for side in (q, t))
     local = (q.groupBy("qb", "tb").cogroup(t.groupBy("qb", "tb"))
              .applyInPandas(_kernel(key_cols, k, powers, use_folds), T.StructType(fields)))
     order = Window.partitionBy("p", *[f"q_{c}" for c in key_cols]).orderBy(

@@ -63,3 +63,28 @@ def test_self_is_nearest_and_label_ties_go_low(spark):
     assert first == {"a": "a", "b": "b", "c": "c"}
     votes = {r.q_key: r.pred for r in knn.vote(nb, ["key"]).collect()}
     assert votes["a"] == 0.0  # one vote each for 1.0 and 0.0: the smaller label wins
+
+
+@pytest.mark.parametrize("p", [1, 2])
+def test_block_finds_what_all_distances_give_and_computes_few_of_them_exactly(p, monkeypatch):
+    """Copies, far outliers and vectors that can't be compared, all made up, are ranked as by full distances."""
+    rng = np.random.default_rng(5)
+    known = rng.normal(size=(3000, 6))
+    known[:40] = known[40]
+    known[50] *= 1e4
+    asked = np.concatenate([known[:60], rng.normal(size=(30, 6))])
+    rank = rng.permutation(len(known))
+
+    def expected():
+        apart = asked[:, None] - known
+        full = np.round(np.abs(apart).sum(axis=2) if p == 1 else np.sqrt((apart * apart).sum(axis=2)), 9)
+        return np.concatenate([np.lexsort((rank, row))[:7] for row in full])
+
+    pairs = []
+    monkeypatch.setattr(knn.np, "lexsort", lambda keys, sort=np.lexsort: pairs.append(len(keys[0])) or sort(keys))
+    row, place, _ = knn.nearest(asked, known, rank, 7, p)
+    assert sum(pairs) < 0.05 * len(asked) * len(known)
+    assert (row == np.repeat(np.arange(len(asked)), 7)).all()
+    assert (place == expected()).all()
+    known[60], asked[61] = np.nan, np.inf
+    assert (knn.nearest(asked, known, rank, 7, p)[1] == expected()).all()
