@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from kickstat.operators import rosters as players
 from kickstat.operators.matchups import head_to_head, lineup_form
 from kickstat.operators.repair import repaired_matches
 from kickstat.operators.reports import match_results
@@ -59,6 +60,14 @@ def test_player_of_two_leagues_counts_once(spark):
     assert found.away is None and found.result is None
 
 
+def test_results_are_summed_in_partitions_that_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(players, "PARTITION_ROWS", 5)
+    rows = stored(spark, *[{"match_id": str(i), "id": "1", "goals": "1"} for i in range(20)])
+    found = match_results(rows)
+    assert found.rdd.getNumPartitions() == 4
+    assert sorted(r.home_goals for r in found.collect()) == [1.0] * 20
+
+
 def test_repair_replaces_merges_names_and_settles(spark, workdir):
     log = spark.createDataFrame([("1", "A"), ("1", "A"), ("1", "Old A"), ("2", "C"), ("2", "B")], "id string, team string")
     store = stored(
