@@ -68,6 +68,14 @@ def test_results_are_summed_in_partitions_that_follow_the_rows(spark, monkeypatc
     assert sorted(r.home_goals for r in found.collect()) == [1.0] * 20
 
 
+def test_players_are_merged_in_partitions_that_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(players, "PARTITION_ROWS", 5)
+    rows = stored(spark, *[{"match_id": str(i // 2), "id": "1", "goals": str(i)} for i in range(20)])
+    found = players.clean_rosters(rows)
+    assert found.rdd.getNumPartitions() == 4
+    assert sorted(r.goals for r in found.collect()) == list(range(1, 20, 2))
+
+
 def test_repair_replaces_merges_names_and_settles(spark, workdir):
     log = spark.createDataFrame([("1", "A"), ("1", "A"), ("1", "Old A"), ("2", "C"), ("2", "B")], "id string, team string")
     store = stored(
