@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from kickstat.operators import rosters as players
 from kickstat.operators.matchups import head_to_head, lineup_form
 from kickstat.operators.repair import repaired_matches
@@ -93,3 +95,20 @@ def test_repair_replaces_merges_names_and_settles(spark, workdir):
         ("1", "A", 2.0), ("2", "B", 0.0), ("3", "", 0.0), ("4", " b ", 0.0)}
     again = run_match_repair(spark, spark.read.parquet(f"{workdir}/store"), pages, log, f"{workdir}/store")
     assert sorted(map(str, again.collect())) == sorted(map(str, rows))
+
+
+def test_repair_names_teams_without_moving_rows_to_them(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    store = stored(spark, *[{"match_id": str(i // 4), "id": str(i), "team": "", "team_id": str(i % 4)} for i in range(80)])
+    log = spark.createDataFrame([(str(i), f"T{i}") for i in range(4)], "id string, team string")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        extracted = players.clean_rosters(store).limit(0).withColumnRenamed("id", "roster_id")
+        rows = repaired_matches(store, extracted, log).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {(r.team_id, r.team) for r in rows} == {(str(i), f"T{i}") for i in range(4)}
+    assert len(rows) == 80 and len({(r.match_id, r.part) for r in rows}) == 20
