@@ -107,3 +107,16 @@ def test_nothing_to_learn_from_gives_no_prediction(rows):
     known = rows.drop("season")
     assert predict_upcoming(known.where("false"), known).isEmpty()
     assert predict_upcoming(known, known.where("false")).isEmpty()
+
+
+def test_training_rows_and_fixtures_are_planned_apart(spark, monkeypatch):
+    from kickstat.operators.prepare import FEATURES, KEYS, LABEL
+    from kickstat.plans import forecasts
+
+    plans, store = [], forecasts.materialize
+    monkeypatch.setattr(forecasts, "materialize", lambda rows: plans.append(
+        rows._jdf.queryExecution().analyzed().toString()) or store(rows))
+    schema = ", ".join([f"{c} string" for c in KEYS] + [f"{c} double" for c in (*FEATURES, LABEL)])
+    rows = spark.createDataFrame([("1", "A", "B", *[1.0] * 19)], schema)
+    assert forecasts.predict_upcoming(rows.where("h_a > 0"), rows.where("h_a > 1")).count() == 0
+    assert [("Union" in plan, "Filter" in plan) for plan in plans] == [(False, True), (False, True), (True, False)]
