@@ -30,45 +30,52 @@ _PROJECTION = ("league string, season string, team string, played long, points l
                "expected_points double, mean_place double, title_chance double")
 
 
-def outcome_chances(home: float, away: float) -> tuple[float, float, float]:
+def outcome_chances(home: float | np.ndarray, away: float | np.ndarray) -> tuple:
     """Chances of a home win, a draw and an away win of independent Poisson goals with these means."""
-    most = max(home, away)
+    means = np.stack([home, away])[..., None]
+    most = means.max()
     counts = np.arange(int(most + 12 * np.sqrt(most)) + 40)  # more goals have a chance below 1e-15
     log_factorial = np.cumsum(np.log(np.maximum(counts, 1)))
-    own, other = (np.exp(counts * np.log(mean) - mean - log_factorial) for mean in (home, away))
-    chances = np.array([own[1:] @ np.cumsum(other)[:-1], own @ other, other[1:] @ np.cumsum(own)[:-1]])
-    return tuple(chances / chances.sum())
+    own, other = np.exp(counts * np.log(means) - means - log_factorial)
+    fewer_own, fewer_other = (np.cumsum(side, axis=-1)[..., :-1] for side in (own, other))
+    chances = np.stack([(own[..., 1:] * fewer_other).sum(axis=-1), (own * other).sum(axis=-1),
+                        (other[..., 1:] * fewer_own).sum(axis=-1)])
+    return tuple(chances / chances.sum(axis=0))
 
 
 # ---- forecasts before each match ---------------------------------------------
-def _weeks(rows: pd.DataFrame, levels: pd.DataFrame) -> Iterator[tuple[int, Group, pd.DataFrame]]:
-    """Per week: the strengths that earlier weeks give, and the week's rows with the places of their teams."""
+def _weeks(rows: pd.DataFrame, levels: pd.DataFrame) -> Iterator[tuple[int, Group, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per week: the strengths that earlier weeks give, the week's rows, and the places of their teams."""
     teams, home, away = team_places(rows)
-    rows = rows.assign(home_place=home, away_place=away).sort_values("week", kind="stable")
-    weeks, goals, seen, start = rows["week"].to_numpy(), Goals(len(teams)), 0, None
+    order = np.argsort(rows["week"].to_numpy(), kind="stable")
+    weeks, home, away = rows["week"].to_numpy()[order], home[order], away[order]
+    counts = {name: rows[name].to_numpy()[order] for name in ("home_goals", "away_goals", "matches")}
+    goals, seen, start = Goals(len(teams)), 0, None
     for week, m, v in levels.sort_values("week")[["week", "m", "v"]].itertuples(index=False):
         first, last = np.searchsorted(weeks, [week, week + 1])
-        past = rows.iloc[seen:first]
-        goals.add(past["home_place"], past["away_place"], past)
+        past = slice(seen, first)
+        goals.add(home[past], away[past], {name: values[past] for name, values in counts.items()})
         group = Group(goals, m, v, start)
         seen, start = first, group.strengths
-        yield week, group, rows.iloc[first:last]
+        yield week, group, order[first:last], home[first:last], away[first:last]
 
 
 def _report(rows: pd.DataFrame, levels: pd.DataFrame) -> pd.DataFrame:
     league = rows["league"].iloc[0]
-    return pd.DataFrame([(league, week, *group.report()) for week, group, _ in _weeks(rows, levels)],
+    return pd.DataFrame([(league, week, *group.report()) for week, group, *_ in _weeks(rows, levels)],
                         columns=[*WEEK, "gm", "gv", "hmm", "hmv", "hvv"])
 
 
 def _odds(rows: pd.DataFrame, levels: pd.DataFrame) -> pd.DataFrame:
-    found = []
-    for _, group, own in _weeks(rows, levels):
-        home, away = (rate[own["home_place"], own["away_place"]] for rate in group.rates())
-        found += [(*keys, *rates, *outcome_chances(*rates)) for keys, rates in zip(
-            own[[*WEEK, "home", "away"]].itertuples(index=False), zip(home, away, strict=True), strict=True)]
-    return pd.DataFrame(found, columns=[*WEEK, "home", "away", "home_expected", "away_expected",
-                                        "home_win", "draw", "away_win"])
+    places, found = [np.zeros(0, dtype=int)], [np.zeros((5, 0))]
+    for _, group, own, home, away in _weeks(rows, levels):
+        if len(own):
+            rates = [rate[home, away] for rate in group.rates()]
+            places.append(own)
+            found.append(np.stack([*rates, *outcome_chances(*rates)]))
+    names = ["home_expected", "away_expected", "home_win", "draw", "away_win"]
+    return rows[[*WEEK, "home", "away"]].iloc[np.concatenate(places)].assign(
+        **dict(zip(names, np.concatenate(found, axis=1), strict=True)))
 
 
 def match_outcome_odds(results: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ method then moves m and v by what the groups report together, which are five num
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 import numpy as np
@@ -51,7 +51,7 @@ class Goals:
     def __init__(self, teams: int):
         self.scored, self.played = np.zeros((2, 2, teams, teams))
 
-    def add(self, home: np.ndarray, away: np.ndarray, pairs: pd.DataFrame) -> None:
+    def add(self, home: np.ndarray, away: np.ndarray, pairs: Mapping[str, np.ndarray] | pd.DataFrame) -> None:
         np.add.at(self.scored[0], (home, away), pairs["home_goals"])
         np.add.at(self.scored[1], (away, home), pairs["away_goals"])
         np.add.at(self.played[0], (home, away), pairs["matches"])
@@ -86,8 +86,11 @@ class Group:
         home, away = self.rates()
         expected = self.played * np.stack([home, away.T])
         both = expected.sum(axis=0)
-        return expected, np.block([[np.diag(both.sum(axis=1)), both],
-                                   [both.T, np.diag(both.sum(axis=0))]]) + np.eye(len(self.strengths))
+        n = len(both)
+        curvature = np.eye(2 * n)
+        curvature[:n, n:], curvature[n:, :n] = both, both.T
+        curvature.flat[:: 2 * n + 1] += np.concatenate([both.sum(axis=1), both.sum(axis=0)])
+        return expected, curvature
 
     def report(self) -> tuple[float, ...]:
         """First and negative second derivatives by m and v when the strengths follow them."""

@@ -50,6 +50,12 @@ def test_outcome_chances():
     assert sum(outcome_chances(900.0, 1e-6)) == pytest.approx(1)
 
 
+def test_outcome_chances_of_many_matches_at_once():
+    home, away = np.array([1.4, 0.2, 30.0]), np.array([1.1, 2.5, 0.01])
+    want = [outcome_chances(*means) for means in zip(home, away, strict=True)]
+    assert np.allclose(np.transpose(outcome_chances(home, away)), want, atol=1e-12)
+
+
 @pytest.fixture(scope="module")
 def matches():
     """Results made up for the test: two groups that never meet, five matches a week."""
