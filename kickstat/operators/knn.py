@@ -32,68 +32,86 @@ TRAIN_SHARE = 8
 #: Few queries are still split into blocks of at least so many rows, up to so many blocks.
 SMALL_BLOCK_ROWS = 1024
 SMALL_BLOCKS = 24
-#: Rough distances computed at a time, which should stay in a processor's cache.
-ROUGH_CELLS = 1 << 20
+#: Queries and training rows whose rough distances are computed at a time; they should stay in a processor's cache.
+TILE_QUERIES = 128
+TILE_ROWS = 4096
 #: Pairs whose exact distances are computed at a time.
 EXACT_PAIRS = 1 << 18
 DECIMALS = 9
+#: Distances this close may be equal once they are rounded.
+TIE = 2 * 10.0 ** -DECIMALS
 
 
-def _rough(asked: np.ndarray, known: np.ndarray, p: int):
-    """A function of a slice of ``asked`` that gives rough distances to all ``known``, and twice their error.
+def _single(vectors: np.ndarray, p: int, known: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors in single precision for :func:`_rough`, and what each of them may add to its error."""
+    share = 4 * (vectors.shape[1] + 4) * float(np.finfo(np.float32).eps) + TIE
+    length = (vectors * vectors).sum(axis=1) if p == 2 else np.abs(vectors).sum(axis=1)
+    error = p * share * length
+    if known:
+        last = length - error if p == 2 else -error
+    else:
+        last, error = np.ones(len(vectors)), error + 3 * TIE
+    return np.column_stack([-2 * vectors if p == 2 and not known else vectors, last]).astype(np.float32), error
 
-    For p = 2 they are squared and lack the square of the asked vector, which is the same for all ``known``.
-    """
-    kind = np.float64 if p == 2 else np.float32
-
-    def longest(vectors: np.ndarray) -> float:
-        lengths = np.sqrt((vectors * vectors).sum(axis=1)) if p == 2 else np.abs(vectors).sum(axis=1)
-        return float(lengths[np.isfinite(lengths)].max(initial=0))
 
-    reach = longest(asked) + longest(known)
-    error = 4 * (known.shape[1] + 4) * float(np.finfo(kind).eps)
-    tie = 2 * 10.0 ** -DECIMALS  # distances this close may be equal once they are rounded
+def _rough(asked: np.ndarray, known: np.ndarray, p: int) -> np.ndarray:
+    """Rough distances less the error of ``known``, for p = 2 squared and without the square of the asked vector."""
     if p == 2:
-        left = np.column_stack([-2 * asked, np.ones(len(asked))])
-        right = np.ascontiguousarray(np.column_stack([known, (known * known).sum(axis=1)]).T)
-        return lambda part: left[part] @ right, error * reach ** 2 + tie * (2 * reach + tie)
-    left, columns = asked.astype(kind), np.ascontiguousarray(known.T, dtype=kind)
-
-    def sums(part: slice) -> np.ndarray:
-        total = np.zeros((len(left[part]), len(known)), dtype=kind)
-        step = np.empty_like(total)
-        for values, column in zip(left[part].T, columns):
-            np.subtract(values[:, None], column, out=step)
-            np.abs(step, out=step)
-            total += step
-        return total
-
-    return sums, error * reach + tie
+        return asked @ known.T
+    *columns, last = np.ascontiguousarray(known.T)
+    total = np.repeat(last[None], len(asked), axis=0)
+    step = np.empty_like(total)
+    for values, column in zip(asked.T, columns):
+        np.subtract(values[:, None], column, out=step)
+        np.abs(step, out=step)
+        total += step
+    return total
 
 
 def nearest(asked: np.ndarray, known: np.ndarray, rank: np.ndarray, k: int, p: int) -> tuple[np.ndarray, ...]:
-    """(place in asked, place in known, distance) of the k nearest ``known``, by rounded distance, then rank."""
+    """(place in asked, place in known, distance) of the k nearest ``known``, by rounded distance, then rank.
+
+    Tiles of both sides meet in a processor's cache. Each query keeps an upper bound of its k-th smallest
+    distance so far, and only vectors that may lie within it are compared exactly.
+    """
     k, found = min(k, len(known)), []
+    size = max(TILE_ROWS, k)
     with np.errstate(over="ignore", invalid="ignore"):
-        rough, slack = _rough(asked, known, p)
-        width = max(1, len(known) // (32 * k))
-        whole = len(known) // width * width
-        for start in range(0, len(asked), step := max(1, ROUGH_CELLS // len(known))):
-            cells = rough(slice(start, start + step))
-            # The k smallest minima belong to k vectors, so no nearer one lies above the last of them.
-            least = cells[:, :whole].reshape(len(cells), width, -1).min(axis=1)
-            limit = np.partition(least, k - 1, axis=1)[:, k - 1 : k] + slack
-            # What can't be compared is kept.
-            row, place = np.divmod(np.flatnonzero(~(cells > limit)), len(known))
+        left, left_error = _single(asked, p, known=False)
+        right, right_error = _single(known, p, known=True)
+        for start in range(0, len(asked), TILE_QUERIES):
+            part = slice(start, start + TILE_QUERIES)
+            error = left_error[part]
+            row, place, most = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0)
+            for number, first in enumerate(range(0, len(known), size)):
+                tile = slice(first, first + size)
+                cells = _rough(left[part], right[tile], p)
+                count = cells.shape[1]
+                if not number:
+                    # The k smallest minima belong to k vectors, so no nearer one lies above the last of them.
+                    width = max(1, count // (32 * k))
+                    upper = cells + 2 * right_error[tile].astype(np.float32)
+                    least = upper[:, : count // width * width].reshape(len(cells), width, -1).min(axis=1)
+                    limit = np.partition(least, k - 1, axis=1)[:, k - 1] + error
+                # What can't be compared is kept.
+                within = np.nextafter((limit + error).astype(np.float32), np.float32(np.inf))[:, None]
+                near = np.flatnonzero(~(cells > within))
+                new, column = np.divmod(near, count)
+                row, place = np.append(row, new), np.append(place, first + column)
+                most = np.append(most, cells.ravel()[near] + 2 * right_error[first + column] + error[new])
+                if number and not number & (number + 1):  # after 2, 4, 8, ... tiles
+                    order = np.lexsort((most, row))
+                    limit = np.fmin(limit, most[order[np.searchsorted(row[order], np.arange(len(limit))) + k - 1]])
             distance = np.empty(len(row))
             for first in range(0, len(row), EXACT_PAIRS):
-                part = slice(first, first + EXACT_PAIRS)
-                apart = asked[start + row[part]] - known[place[part]]
-                distance[part] = np.sqrt((apart * apart).sum(axis=1)) if p == 2 else np.abs(apart).sum(axis=1)
+                pairs = slice(first, first + EXACT_PAIRS)
+                apart = asked[start + row[pairs]] - known[place[pairs]]
+                distance[pairs] = np.sqrt((apart * apart).sum(axis=1)) if p == 2 else np.abs(apart).sum(axis=1)
             distance = np.round(distance, DECIMALS)
             order = np.lexsort((rank[place], distance, row))
-            order = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
-            found.append((start + row[order], place[order], distance[order]))
+            row = row[order]
+            order, row = (each[np.arange(len(row)) - np.searchsorted(row, row) < k] for each in (order, row))
+            found.append((start + row, place[order], distance[order]))
     return tuple(map(np.concatenate, zip(*found)))
 
 

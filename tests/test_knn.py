@@ -88,3 +88,19 @@ def test_block_finds_what_all_distances_give_and_computes_few_of_them_exactly(p,
     assert (place == expected()).all()
     known[60], asked[61] = np.nan, np.inf
     assert (knn.nearest(asked, known, rank, 7, p)[1] == expected()).all()
+
+
+@pytest.mark.parametrize("p", [1, 2])
+def test_tiles_give_what_all_distances_give(p, monkeypatch):
+    """Also for a made-up vector so far off that its distances to all others are infinite and tie."""
+    monkeypatch.setattr(knn, "TILE_ROWS", 32)
+    monkeypatch.setattr(knn, "TILE_QUERIES", 16)
+    rng = np.random.default_rng(9)
+    known = rng.normal(size=(500, 5))
+    known[3] *= 1e200
+    rank = rng.permutation(len(known))
+    with np.errstate(over="ignore"):
+        apart = known[:50, None] - known
+        full = np.round(np.abs(apart).sum(axis=2) if p == 1 else np.sqrt((apart * apart).sum(axis=2)), 9)
+    expected = np.concatenate([np.lexsort((rank, row))[:7] for row in full])
+    assert (knn.nearest(known[:50], known, rank, 7, p)[1] == expected).all()
