@@ -157,6 +157,13 @@ def test_training_refresh_leaves_other_teams_alone(spark, workdir):
     check(rosters.where("team NOT LIKE '%x'"), log, {"Ay", "By", "Cy"})
 
 
+def test_history_has_few_files_however_many_tasks_write_it(spark, workdir):
+    rows = spark.range(0, 400, 1, 8).select("id", (F.col("id") % 2).alias("league"), (F.col("id") % 3).alias("year"))
+    sinks.replace_partitioned(rows, f"{workdir}/history")
+    stored = spark.read.parquet(f"{workdir}/history")
+    assert stored.count() == 400 and len(stored.inputFiles()) == 6
+
+
 def test_training_store_drops_vanished_teams_and_keeps_empty_names(spark, workdir, root):
     d = os.path.join(root, "sf0.001")
     rosters, log = tables.match_rosters(spark, d), tables.team_match_log(spark, d)
