@@ -16,7 +16,7 @@ from kickstat.operators.features import TRAINING_COLUMNS, FeatureBuild
 from kickstat.operators.rosters import TEAM_MEASURES
 from kickstat.plans.features import DEFAULT_LEAGUE
 from kickstat.session import materialize
-from kickstat.sources.sinks import read_if_exists
+from kickstat.sources.sinks import gathered, read_if_exists
 
 
 def _partition(team: str = "team") -> Column:
@@ -30,7 +30,7 @@ def _stored(rows: DataFrame) -> DataFrame:
 
 def write_training_store(training: DataFrame, path: str) -> None:
     """Write a modelling table as the stored, team-partitioned table (replacing it)."""
-    _stored(training).write.mode("overwrite").partitionBy("team_part").parquet(path)
+    gathered(_stored(training), "team_part").write.mode("overwrite").partitionBy("team_part").parquet(path)
 
 
 def read_training_store(spark: SparkSession, path: str) -> DataFrame:
@@ -82,15 +82,18 @@ def refresh_training_store(spark: SparkSession, path: str, rosters: DataFrame, l
     else:
         changed = materialize(marks.join(known.withColumnRenamed("mark", "known"), "team_part", "full").where(
             ~F.col("mark").eqNullSafe(F.col("known"))).select("team_part"))
-        affected, needed = affected_teams(changed, read_training_store(spark, path), rosters)
+        stored = read_training_store(spark, path)
+        affected, needed = affected_teams(changed, stored, rosters)
         read = log.withColumn("team_part", _partition()).join(needed, "team_part", "left_semi").drop("team_part")
         built = _stored(FeatureBuild(rosters, read, [league]).training())
         rows = materialize(built.join(affected, "team_part", "left_semi").select(built.columns))
-        gone = affected.join(rows, "team_part", "left_anti").select(
+        # Teams of other leagues change too, but have no rows here to remove.
+        gone = affected.join(stored.select(_partition()), "team_part", "left_semi").join(
+            rows, "team_part", "left_anti").select(
             *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in TRAINING_COLUMNS],
             F.lit(False).alias("present"), "team_part")
         # Checkpointed before writing: the rows depend on the table being overwritten.
-        (materialize(rows.unionByName(gone)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (gathered(materialize(rows.unionByName(gone)), "team_part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("team_part").parquet(path))
     marks.write.mode("overwrite").parquet(marks_path)
     return rows.select(*TRAINING_COLUMNS)

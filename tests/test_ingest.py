@@ -157,6 +157,19 @@ def test_training_refresh_leaves_other_teams_alone(spark, workdir):
     check(rosters.where("team NOT LIKE '%x'"), log, {"Ay", "By", "Cy"})
 
 
+def test_training_refresh_stores_no_teams_of_other_leagues(spark, workdir):
+    rosters, log = golden_tables(spark)
+    more, more_log = golden_tables(spark)
+    renamed = F.concat("team", F.lit("x"))
+    rosters = rosters.unionByName(more.withColumns({"team": renamed, "match_id": F.concat("match_id", F.lit("x"))}))
+    log = log.unionByName(more_log.withColumns({"team": renamed, "league": F.lit("other")}))
+    store = os.path.join(workdir, "training")
+    refresh_training_store(spark, store, rosters.where("match_id NOT LIKE '6%'"), log, "L")
+    refresh_training_store(spark, store, rosters, log, "L")
+    folders = {name for name in os.listdir(store) if name.startswith("team_part=")}
+    assert folders == {f"team_part=team {team}" for team in "ABC"}
+
+
 def test_history_has_few_files_however_many_tasks_write_it(spark, workdir):
     rows = spark.range(0, 400, 1, 8).select("id", (F.col("id") % 2).alias("league"), (F.col("id") % 3).alias("year"))
     sinks.replace_partitioned(rows, f"{workdir}/history")
